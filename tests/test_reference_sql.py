@@ -1,0 +1,23 @@
+"""Each job against its reference SQL on the small and the odd data sets."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from rigwatch.plans import jobs
+from rigwatch.plans.reference_sql import all_reference_sql
+
+from .compare import assert_same_rows, duck, duck_rows, spark_rows
+
+CASES = sorted(all_reference_sql().items())
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, data_set, name, sql):
+    data_dir = os.path.join(data_root, data_set)
+    got = spark_rows(getattr(jobs, name)(spark, data_dir))
+    want = duck_rows(duck(data_dir), sql)
+    assert_same_rows(got, want, f"{name}@{data_set}")
