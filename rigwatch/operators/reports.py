@@ -269,17 +269,19 @@ def _risk_groups(kpi: DataFrame) -> DataFrame:
     )
 
 
-RISK_ORDER = (
-    F.col("avg_errors").desc_nulls_last(),
-    F.col("device_id").asc_nulls_last(),
-    F.col("model").asc_nulls_last(),
-)
+def risk_order() -> list[Column]:
+    """Most errors first (nulls last), then device and model."""
+    return [
+        F.col("avg_errors").desc_nulls_last(),
+        F.col("device_id").asc_nulls_last(),
+        F.col("model").asc_nulls_last(),
+    ]
 
 
 def devices_at_risk(kpi: DataFrame, limit: int | None = 10) -> DataFrame:
     """(device, model) groups running hot (mean T > 80) or erroring heavily
     (mean errors > 50) over TE rows, most errors first; ``limit`` None keeps all."""
-    out = _risk_groups(kpi).orderBy(*RISK_ORDER)
+    out = _risk_groups(kpi).orderBy(*risk_order())
     return out.limit(limit) if limit is not None else out
 
 
@@ -379,7 +381,7 @@ def fleet_snapshot(kpi: DataFrame, limit: int = 10) -> DataFrame:
     so at most ``limit`` rows are ever gathered into the array.
     """
     top = devices_at_risk(kpi, limit)
-    ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*RISK_ORDER)))
+    ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*risk_order())))
     packed = ranked.agg(
         F.sort_array(
             F.collect_list(

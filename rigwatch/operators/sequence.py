@@ -61,6 +61,13 @@ TELEMETRY_TIEBREAK = (
     "fan_speed_rpm",
     "ambient_temperature_c",
     "asic_clock_freq_mhz",
+    "model",
+    "operating_mode",
+    "energy_price_kwh",
+    "hashprice_ph_day",
+    "failure_type",
+    "is_healthy",
+    "is_pre_failure",
 )
 
 
