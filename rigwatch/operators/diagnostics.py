@@ -172,19 +172,76 @@ CLOCK_LEVELS = (-0.10, -0.05, 0.00, 0.05, 0.10)
 VOLTAGE_LEVELS = (0.85, 1.00, 1.15)
 
 
-def setpoint_candidates() -> Column:
-    """The 15 candidates as an array of structs, built as a literal."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(3 * ci + vi).alias("setpoint_id"),
-                F.lit(c).alias("clock_delta"),
-                F.lit(v).alias("voltage_factor"),
+SETPOINT_SCHEMA = (
+    "device_id string, timestamp timestamp, setpoint_id int, clock_mhz double, "
+    "voltage_mv double, predicted_power_w double, predicted_temp_c double, "
+    "predicted_hashrate_th double, predicted_reward_usd_day double, rank int, "
+    "throttle boolean, trip boolean, voltage_out_of_tolerance boolean"
+)
+
+
+def _score_setpoints(batches, hashprice: float, floor: float, settings: FleetSettings):
+    """Score and rank the candidates for each reading of each Arrow batch."""
+    import numpy as np
+    import pandas as pd
+
+    delta = np.array([c for c in CLOCK_LEVELS for _ in VOLTAGE_LEVELS])
+    vfac = np.array([v for _ in CLOCK_LEVELS for v in VOLTAGE_LEVELS])
+    ids = np.arange(len(delta))
+    k = len(ids)
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+
+        def col(name):
+            return pdf[name].to_numpy(dtype="float64", na_value=np.nan)[:, None]
+
+        rated_p, rated_h = col("_rated_power"), col("_rated_hashrate")
+        f = 1.0 + delta[None, :]
+        power = rated_p * vfac[None, :] ** 2 * f
+        fan = col("fan_speed_rpm")
+        with np.errstate(invalid="ignore", divide="ignore"):
+            raw_t = 0.9 * col("chip_temperature_c") + 0.1 * (
+                col("ambient_temperature_c") + 50.0 * power / rated_p - 15.0 * fan / settings.fan_full_rpm
             )
-            for ci, c in enumerate(CLOCK_LEVELS)
-            for vi, v in enumerate(VOLTAGE_LEVELS)
-        ]
-    )
+            next_t = np.where(np.isnan(raw_t), raw_t, np.clip(raw_t, 10.0, settings.temp_emergency))
+            derate = np.clip(1.0 - (next_t - settings.temp_throttle) / 20.0, floor, 1.0)
+            hashrate = rated_h * f * derate
+            over = np.maximum(next_t - settings.temp_throttle, 0.0)
+            reward = hashprice / 1000.0 * hashrate - 0.024 * power * col("energy_price_kwh") - over
+        # Best reward first, ties by id; NaN (unknown) rewards last.
+        key = np.where(np.isnan(reward), np.inf, -reward)
+        order = np.lexsort((np.broadcast_to(ids, (n, k)), key), axis=1)
+        rank = np.empty((n, k), dtype=np.int32)
+        np.put_along_axis(rank, order, np.arange(1, k + 1, dtype=np.int32)[None, :].repeat(n, 0), axis=1)
+        out = pd.DataFrame(
+            {
+                "device_id": np.repeat(pdf["device_id"].to_numpy(), k),
+                "timestamp": np.repeat(pdf["timestamp"].to_numpy(), k),
+                "setpoint_id": np.tile(ids, n).astype(np.int32),
+                "clock_mhz": (col("_nominal_clock") * f).ravel(),
+                "voltage_mv": (col("_nominal_voltage") * vfac[None, :]).ravel(),
+                "predicted_power_w": power.ravel(),
+                "predicted_temp_c": next_t.ravel(),
+                "predicted_hashrate_th": hashrate.ravel(),
+                "predicted_reward_usd_day": reward.ravel(),
+                "rank": rank.ravel(),
+            }
+        )
+        t = next_t.ravel()
+        unknown = np.isnan(t)
+        out["throttle"] = pd.arrays.BooleanArray(t >= settings.temp_throttle, unknown)
+        out["trip"] = pd.arrays.BooleanArray(t >= settings.temp_emergency, unknown)
+        out["voltage_out_of_tolerance"] = np.tile(
+            np.abs(vfac - 1.0) > settings.voltage_tolerance, n
+        )
+        # Unknown figures (unregistered model, missing reading) travel as nulls.
+        for c in ("clock_mhz", "voltage_mv", "predicted_power_w", "predicted_temp_c",
+                  "predicted_hashrate_th", "predicted_reward_usd_day"):
+            v = out[c].to_numpy()
+            out[c] = pd.arrays.FloatingArray(v, np.isnan(v))
+        yield out
 
 
 def rank_setpoints(
@@ -199,72 +256,31 @@ def rank_setpoints(
     For each candidate: P = rated (v/v0)^2 (f/f0); next T from the thermal
     model on this reading, clamped to [10, 95]; H = rated (f/f0) x derating
     (floor ``throttle_floor``); reward as :func:`operating_reward`. Ranks run
-    1..15 within the reading (best first, ties by id, null rewards last).
+    1..15 within the reading (best first, ties by id; unknown rewards last).
     Flags: throttle (next T >= 78), trip (>= 95) and voltage outside the
-    tolerance.
+    tolerance. Readings of unregistered models get null figures.
 
-    Candidates are scored and sorted as an array inside each row, then
-    exploded with their position: no shuffle, one pass over the readings.
+    A reading's 15 candidates are a small matrix computation, done with numpy
+    over Arrow batches inside each task: no shuffle, and none of the very
+    large generated code that 15 unrolled candidates produce.
     """
-    j = _with_specs(df, models)
-    rated_p, rated_h = F.col("_rated_power"), F.col("_rated_hashrate")
-    fan_cooling = F.lit(15.0) * F.col("fan_speed_rpm") / F.lit(settings.fan_full_rpm)
-
-    def score(c: Column) -> Column:
-        f = F.lit(1.0) + c["clock_delta"]
-        vf = c["voltage_factor"]
-        power = rated_p * vf * vf * f
-        raw_t = F.lit(0.9) * F.col("chip_temperature_c") + F.lit(0.1) * (
-            F.col("ambient_temperature_c") + F.lit(50.0) * power / rated_p - fan_cooling
-        )
-        next_t = F.when(
-            raw_t.isNotNull(),
-            F.least(F.greatest(raw_t, F.lit(10.0)), F.lit(settings.temp_emergency)),
-        )
-        hashrate = rated_h * f * throttle_factor(next_t, throttle_floor, settings)
-        reward = reward_expr(
-            hashrate, power, next_t, F.col("energy_price_kwh"), hashprice, settings
-        )
-        return F.struct(
-            c["setpoint_id"].alias("setpoint_id"),
-            (F.col("_nominal_clock") * f).alias("clock_mhz"),
-            (F.col("_nominal_voltage") * vf).alias("voltage_mv"),
-            power.alias("predicted_power_w"),
-            next_t.alias("predicted_temp_c"),
-            hashrate.alias("predicted_hashrate_th"),
-            reward.alias("predicted_reward_usd_day"),
-            (F.abs(vf - F.lit(1.0)) > settings.voltage_tolerance).alias("voltage_out_of_tolerance"),
-        )
+    from rigwatch.session import ship_code_to_workers
 
-    def better_first(a: Column, b: Column) -> Column:
-        ra, rb = a["predicted_reward_usd_day"], b["predicted_reward_usd_day"]
-        by_id = F.when(a["setpoint_id"] < b["setpoint_id"], -1).otherwise(1)
-        return (
-            F.when(ra.isNull() & rb.isNull(), by_id)
-            .when(ra.isNull(), F.lit(1))
-            .when(rb.isNull(), F.lit(-1))
-            .when(ra > rb, F.lit(-1))
-            .when(ra < rb, F.lit(1))
-            .otherwise(by_id)
-        )
-
-    ranked = F.array_sort(F.transform(setpoint_candidates(), score), better_first)
-    e = j.select("device_id", "timestamp", F.posexplode(ranked).alias("_pos", "_s"))
-    t = F.col("_s.predicted_temp_c")
-    return e.select(
+    ship_code_to_workers()
+    j = _with_specs(df, models).select(
         "device_id",
         "timestamp",
-        "_s.setpoint_id",
-        "_s.clock_mhz",
-        "_s.voltage_mv",
-        "_s.predicted_power_w",
-        "_s.predicted_temp_c",
-        "_s.predicted_hashrate_th",
-        "_s.predicted_reward_usd_day",
-        (F.col("_pos") + 1).alias("rank"),
-        (t >= settings.temp_throttle).alias("throttle"),
-        (t >= settings.temp_emergency).alias("trip"),
-        "_s.voltage_out_of_tolerance",
+        "chip_temperature_c",
+        "ambient_temperature_c",
+        "fan_speed_rpm",
+        "energy_price_kwh",
+        "_rated_power",
+        "_rated_hashrate",
+        "_nominal_clock",
+        "_nominal_voltage",
+    )
+    return j.mapInPandas(
+        lambda it: _score_setpoints(it, hashprice, throttle_floor, settings), SETPOINT_SCHEMA
     )
 
 
