@@ -151,3 +151,85 @@ def predict_failure(df: DataFrame, model: FailureClassifier | None) -> DataFrame
             "confidence": F.array_max(F.map_values("probabilities")),
         }
     )
+
+
+def tree_tables(spark: SparkSession, model: GBTClassificationModel, path: str):
+    """The boosted model's trees as :class:`rigwatch.ml.treeshap.TreeTable`
+    objects, read from the model's saved node table under ``path``."""
+    from rigwatch.ml.treeshap import TreeTable
+
+    model.write().overwrite().save(path)
+    data = spark.read.parquet(os.path.join(path, "data")).select(
+        "treeID",
+        F.col("nodeData.id").alias("id"),
+        F.col("nodeData.prediction").alias("prediction"),
+        F.col("nodeData.leftChild").alias("leftChild"),
+        F.col("nodeData.rightChild").alias("rightChild"),
+        F.col("nodeData.rawCount").alias("rawCount"),
+        F.col("nodeData.split.featureIndex").alias("featureIndex"),
+        F.coalesce(F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)), F.lit(0.0)).alias(
+            "threshold"
+        ),
+    ).toPandas()
+    weights = list(model.treeWeights)
+    return [TreeTable(data[data["treeID"] == t], weights[t]) for t in range(len(weights))]
+
+
+EXPLAIN_SCHEMA = (
+    "device_id string, timestamp timestamp, class_id int, base_value double, margin double, "
+    "top_contributions array<struct<feature:string,contribution:double>>"
+)
+
+
+def explain_failure(
+    df: DataFrame, model: FailureClassifier | None, work_path: str, top: int = 3
+) -> DataFrame:
+    """Per reading and explained class: the expected margin, the reading's
+    margin and its ``top`` feature contributions by absolute size (TreeSHAP).
+    Untrained: zero contributions for class 0."""
+    from rigwatch.ml.treeshap import explain, margin
+    from rigwatch.session import ship_code_to_workers
+
+    ship_code_to_workers()
+    spark = df.sparkSession
+    names = list(model.feature_names) if model else list(FEATURE_NAMES)
+    explained: list[tuple[int, list]] = []
+    if model is not None and model.models:
+        targets = model.classes[1:] if len(model.classes) == 2 else model.classes
+        for i, (c, m) in enumerate(zip(targets, model.models)):
+            explained.append((int(c), tree_tables(spark, m, os.path.join(work_path, f"class_{c}"))))
+    else:
+        explained.append((int(model.classes[0]) if model else 0, []))
+    bc = spark.sparkContext.broadcast(explained)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            for c, trees in bc.value:
+                if trees:
+                    phi, base = explain(trees, x)
+                    m = margin(trees, x)
+                else:
+                    phi, base, m = np.zeros_like(x), 0.0, np.zeros(len(x))
+                order = np.argsort(-np.abs(phi), axis=1, kind="stable")[:, :top]
+                tops = [
+                    [{"feature": names[j], "contribution": float(phi[r, j])} for j in order[r]]
+                    for r in range(len(x))
+                ]
+                yield pd.DataFrame(
+                    {
+                        "device_id": pdf["device_id"],
+                        "timestamp": pdf["timestamp"],
+                        "class_id": np.int32(c),
+                        "base_value": base,
+                        "margin": m,
+                        "top_contributions": tops,
+                    }
+                )
+
+    return df.select("device_id", "timestamp", "features").mapInPandas(run, EXPLAIN_SCHEMA)

@@ -315,3 +315,32 @@ def classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs.sequence_windows(model_inputs.standardize(_validated(spark, data_dir)))
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the telemetry stream over the folder's telemetry files until
+    caught up, then read the sink."""
+    from rigwatch.streaming.telemetry_stream import start_telemetry_stream
+
+    run = scratch_dir(spark, "telemetry-stream")
+    sink = os.path.join(run, "sink")
+    start_telemetry_stream(
+        spark, os.path.join(data_dir, "fleet_telemetry*.parquet"), sink, os.path.join(run, "checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the command stream over the folder's device states until caught
+    up, then read the sink."""
+    from rigwatch.streaming.command_stream import start_command_stream
+
+    run = scratch_dir(spark, "command-stream")
+    sink = os.path.join(run, "sink")
+    start_command_stream(
+        spark, os.path.join(data_dir, "device_states*.parquet"), sink, os.path.join(run, "checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(sink)

@@ -219,3 +219,86 @@ def health_driven_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decided = control.emergency_override(control.decided_states(states, ready=True))
     return decided.select(*control.DECISION_COLUMNS, "health_score")
+
+
+def explain_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three TreeSHAP contributions per valid reading and class."""
+    from rigwatch.ml.failure_classifier import explain_failure as explain
+
+    models = trained_models(spark, data_dir)
+    rows = _inputs(spark, data_dir, models).select("device_id", "timestamp", "features")
+    return explain(rows, models.classifier, scratch_dir(spark, "explain"))
+
+
+def status_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON status document per device: newest reading's KPIs, health
+    with the top three failure contributions, the advisory recommendation
+    and a one-line explanation.
+
+    Every part is reduced to one row per device before it is joined, and
+    attributions are computed for each device's newest scored reading only.
+    """
+    from rigwatch.ml.failure_classifier import explain_failure as explain
+    from rigwatch.operators import reports
+    from rigwatch.plans.jobs import _kpi
+
+    models = trained_models(spark, data_dir)
+    status = reports.latest_device_status(_kpi(spark, data_dir))
+    advice = reports.recommend_action(status).select("device_id", "action", "reason")
+    scored = evaluate_bundle(_validated(spark, data_dir), models).filter(F.col("device_id").isNotNull())
+    newest = scored.groupBy("device_id").agg(
+        F.max_by(
+            F.struct("timestamp", "features", "health_score", "status", "class_id", "predicted_failure"),
+            "timestamp",
+        ).alias("h")
+    ).select("device_id", "h.*")
+    why = explain(newest.select("device_id", "timestamp", "features"), models.classifier,
+                  scratch_dir(spark, "explain"))
+    top = why.groupBy("device_id").agg(
+        F.max_by("top_contributions", "class_id").alias("top_contributions")
+    )
+    doc = (
+        status.join(advice, "device_id", "left")
+        .join(newest.drop("features", "timestamp"), "device_id", "left")
+        .join(top, "device_id", "left")
+    )
+    explanation = F.concat_ws(
+        " ",
+        F.lit("Device"),
+        F.col("device_id"),
+        F.lit("is"),
+        F.coalesce(F.col("status"), F.lit("unscored")),
+        F.lit("with"),
+        F.coalesce(F.col("predicted_failure"), F.lit("no predicted failure")),
+        F.lit("; advice:"),
+        F.col("action"),
+        F.concat(F.lit("("), F.col("reason"), F.lit(").")),
+    )
+    record = F.struct(
+        F.col("device_id"),
+        F.col("timestamp").alias("ts"),
+        F.struct(
+            F.col("true_efficiency_jth").alias("te"),
+            F.col("economic_te").alias("ete"),
+            F.col("profit_density").alias("pd"),
+            F.col("asic_hashrate_th").alias("hashrate_th"),
+            F.col("chip_temperature_c").alias("temp_c"),
+        ).alias("kpis"),
+        F.struct(
+            F.col("health_score").alias("score"),
+            F.col("status"),
+            F.col("predicted_failure"),
+            F.col("top_contributions"),
+        ).alias("health"),
+        F.struct(F.col("action"), F.col("reason"), F.lit(True).alias("advisory")).alias(
+            "recommendation"
+        ),
+        explanation.alias("explanation"),
+    )
+    return doc.select(
+        "device_id",
+        F.to_json(
+            record,
+            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+        ).alias("document"),
+    )
