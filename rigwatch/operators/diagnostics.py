@@ -27,8 +27,6 @@ from rigwatch.operators.sequence import (
     chunk_window,
     drop_layout,
     ordered_frames,
-    with_chunks,
-    with_sequence,
     TELEMETRY_TIEBREAK,
 )
 
@@ -354,20 +352,20 @@ def quarantine_readings(
     """
     if flagged is None:
         flagged = ~F.col("is_valid")
-    seq = with_sequence(
-        df.withColumn("_flagged", F.coalesce(flagged, F.lit(False))),
-        tiebreak=TELEMETRY_TIEBREAK,
-        layout=layout,
+    laid = ordered_frames(
+        df.withColumn("_flagged", F.coalesce(flagged, F.lit(False))), lookback=0, layout=layout
     )
-    laid = with_chunks(seq, lookback=0, layout=layout)
     good = F.when(~F.col("_flagged"), F.struct(*[F.col(s) for s in SENSORS]))
     w = chunk_window()
     within = laid.withColumn(
         "_carry", F.last(good, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
     chunk_keys = [KEY_VALUE, KEY_NULL, CHUNK]
+    position = F.struct(
+        *[F.col(c) for c in ("timestamp",) + TELEMETRY_TIEBREAK], F.col(SEQ)
+    )
     last_per_chunk = laid.groupBy(*chunk_keys).agg(
-        F.max_by(good, F.when(~F.col("_flagged"), F.col(SEQ))).alias("_chunk_last")
+        F.max_by(good, F.when(~F.col("_flagged"), position)).alias("_chunk_last")
     )
     before = Window.partitionBy(KEY_VALUE, KEY_NULL).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1

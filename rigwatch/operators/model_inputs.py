@@ -155,13 +155,12 @@ def sequence_windows(
     history is followed by zeros."""
     width = len(SENSORS) * length
     z = F.array(*[F.coalesce(F.col(f"z_{s}"), F.lit(0.0)) for s in SENSORS])
+    tiebreak = tuple(f"z_{s}" for s in SENSORS)
     laid = ordered_frames(
-        standardized.withColumn("_z", z),
-        lookback=length - 1,
-        tiebreak=tuple(f"z_{s}" for s in SENSORS),
-        layout=layout,
+        standardized.withColumn("_z", z), lookback=length - 1, tiebreak=tiebreak, layout=layout
     )
-    history = F.flatten(F.collect_list("_z").over(chunk_window().rowsBetween(-(length - 1), 0)))
+    window = chunk_window(tiebreak=tiebreak).rowsBetween(-(length - 1), 0)
+    history = F.flatten(F.collect_list("_z").over(window))
     padded = F.concat(history, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(history)))
     return drop_layout(laid.withColumn("window", padded)).select(
         "device_id", "timestamp", *keep, "window"

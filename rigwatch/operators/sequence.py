@@ -15,8 +15,11 @@ minute can hold a large share of all rows. The layout here never does that:
    window partitioned by (device, chunk) and ordered by ``_seq`` sees exactly
    the rows a whole-device window would. Halo copies are dropped afterwards.
 
-A device with fewer rows than ``chunk_rows`` is one chunk and gets no halo.
-Null device ids form one device, as in SQL ``PARTITION BY``.
+Only devices holding more than ``chunk_rows`` rows take this path. Rows are
+first counted per device (a partial aggregate, one row per device); every
+other device is windowed whole as chunk 0 in (time, tie-break) order, so the
+common case costs one shuffle and one sort. Null device ids form one device,
+as in SQL ``PARTITION BY``.
 """
 
 from __future__ import annotations
@@ -131,9 +134,19 @@ def with_chunks(df: DataFrame, lookback: int, layout: SequenceLayout = DEFAULT_L
     ).drop("_copy")
 
 
-def chunk_window() -> WindowSpec:
-    """Window over a device's rows in order, one task per (device, chunk)."""
-    return Window.partitionBy(KEY_VALUE, KEY_NULL, CHUNK).orderBy(SEQ)
+def chunk_window(
+    time_col: str = "timestamp", tiebreak: tuple[str, ...] = None
+) -> WindowSpec:
+    """Window over a device's rows in order, one task per (device, chunk).
+
+    Rows are ordered by time, then the tie-break columns, then ``_seq``
+    (set only for split devices, where it follows the same order).
+    """
+    if tiebreak is None:
+        tiebreak = TELEMETRY_TIEBREAK
+    return Window.partitionBy(KEY_VALUE, KEY_NULL, CHUNK).orderBy(
+        *_sort_keys((time_col,) + tuple(tiebreak)), F.col(SEQ).asc_nulls_first()
+    )
 
 
 def drop_layout(df: DataFrame) -> DataFrame:
@@ -151,7 +164,28 @@ def ordered_frames(
     tiebreak: tuple[str, ...] = TELEMETRY_TIEBREAK,
     layout: SequenceLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Number rows per device and lay them out for windows reaching
-    ``lookback`` rows back. Compute with :func:`chunk_window`, then call
-    :func:`drop_layout`."""
-    return with_chunks(with_sequence(df, key, time_col, tiebreak, layout), lookback, layout)
+    """Lay rows out for per-device windows reaching ``lookback`` rows back.
+
+    Compute with :func:`chunk_window` (same ``time_col`` and ``tiebreak``),
+    then call :func:`drop_layout`.
+    """
+    from rigwatch.operators.joins import join_small
+
+    keyed = df.select(
+        "*",
+        F.coalesce(F.col(key), F.lit("")).alias(KEY_VALUE),
+        F.col(key).isNull().alias(KEY_NULL),
+    )
+    sizes = keyed.groupBy(KEY_VALUE, KEY_NULL).agg(F.count(F.lit(1)).alias("_device_rows"))
+    sized = join_small(keyed, sizes, on=[KEY_VALUE, KEY_NULL], how="inner")
+    whole = sized.filter(F.col("_device_rows") <= F.lit(int(layout.chunk_rows))).select(
+        *df.columns,
+        KEY_VALUE,
+        KEY_NULL,
+        F.lit(None).cast("long").alias(SEQ),
+        F.lit(0).cast("long").alias(CHUNK),
+        F.lit(False).alias(HALO),
+    )
+    large = sized.filter(F.col("_device_rows") > F.lit(int(layout.chunk_rows))).select(*df.columns)
+    split = with_chunks(with_sequence(large, key, time_col, tiebreak, layout), lookback, layout)
+    return whole.unionByName(split.select(*whole.columns))

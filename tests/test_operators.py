@@ -89,12 +89,12 @@ def test_rolling_features_known_values(spark):
 def test_halo_layout_matches_whole_device_windows(spark):
     rows = []
     for d in ("a", "b", None):
-        for i in range(40):
+        for i in range(130):
             rows.append(reading(i, device_id=d, chip_temperature_c=60.0 + (i * 7 % 11),
                                 asic_power_w=3000.0 + (i * 13 % 17), error_count=i % 3))
     rows.append(reading(5, device_id="a", chip_temperature_c=90.0))  # a tie on time
     df = frame(spark, rows)
-    tiny = SequenceLayout(bucket_seconds=60, chunk_rows=61)
+    tiny = SequenceLayout(bucket_seconds=60, chunk_rows=60)
     whole = features.device_features(df).collect()
     split = features.device_features(df, layout=tiny).collect()
     small = features.device_features(df, layout=SequenceLayout(bucket_seconds=300, chunk_rows=100))
