@@ -29,6 +29,7 @@ from rigwatch.operators.model_inputs import (
     classifier_feature_columns,
     label_expr,
     sensor_stats,
+    window_expr,
 )
 from rigwatch.operators.sequence import DEFAULT_LAYOUT, SequenceLayout, chunk_window, drop_layout, ordered_frames
 from rigwatch.session import ship_code_to_workers
@@ -111,10 +112,8 @@ def model_inputs_frame(
         *[_finite_or_zero(F.col(s).cast("double")).alias(f"_f_{s}") for s in SENSORS],
     )
     laid = ordered_frames(rows, lookback=length - 1, layout=layout)
-    width = len(SENSORS) * length
-    history = F.flatten(F.collect_list("_z").over(chunk_window().rowsBetween(-(length - 1), 0)))
     with_cols = laid.withColumns(classifier_feature_columns()).withColumn(
-        "window", F.concat(history, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(history)))
+        "window", window_expr("_z", length, chunk_window())
     )
     vector = F.array(
         *[F.col(f"_f_{s}") for s in SENSORS],

@@ -144,6 +144,19 @@ def classifier_features(
     )
 
 
+def window_expr(vector: str, length: int, w) -> Column:
+    """The row's and up to ``length - 1`` earlier vectors, oldest first,
+    flattened and padded with zeros at the end.
+
+    Built from ``length`` offset lookups (each O(1) per row) rather than a
+    sliding ``collect_list``, which Spark would rebuild for every row.
+    """
+    width = len(SENSORS) * length
+    lagged = [F.lag(vector, k).over(w) for k in range(length - 1, 0, -1)] + [F.col(vector)]
+    history = F.flatten(F.array_compact(F.array(*lagged)))
+    return F.concat(history, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(history)))
+
+
 def sequence_windows(
     standardized: DataFrame,
     length: int = SEQUENCE_LENGTH,
@@ -153,15 +166,12 @@ def sequence_windows(
     """Per standardised reading, its device's last ``length`` z-vectors
     (oldest first, nulls as 0) flattened to ``7 x length`` doubles; a short
     history is followed by zeros."""
-    width = len(SENSORS) * length
     z = F.array(*[F.coalesce(F.col(f"z_{s}"), F.lit(0.0)) for s in SENSORS])
     tiebreak = tuple(f"z_{s}" for s in SENSORS)
     laid = ordered_frames(
         standardized.withColumn("_z", z), lookback=length - 1, tiebreak=tiebreak, layout=layout
     )
-    window = chunk_window(tiebreak=tiebreak).rowsBetween(-(length - 1), 0)
-    history = F.flatten(F.collect_list("_z").over(window))
-    padded = F.concat(history, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(history)))
+    padded = window_expr("_z", length, chunk_window(tiebreak=tiebreak))
     return drop_layout(laid.withColumn("window", padded)).select(
         "device_id", "timestamp", *keep, "window"
     )

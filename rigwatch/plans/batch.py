@@ -57,6 +57,17 @@ def enrich(
     return kpi_columns(rows.withColumns(fleet_columns()), settings)
 
 
+def kpi_core_frame(validated: DataFrame, settings: FleetSettings = DEFAULTS) -> DataFrame:
+    """Validated telemetry with the seven KPI columns but without the
+    per-device rolling features: what fleet and device reports read. It
+    needs one broadcast join of per-minute statistics and no shuffle of the
+    readings."""
+    from rigwatch.schema import KPI_ADDED_COLUMNS
+
+    rows = attach_minute_stats(validated, minute_stats(validated))
+    return kpi_columns(rows, settings).select(*INGESTED_COLUMNS, *KPI_ADDED_COLUMNS)
+
+
 def kpi_frame(
     validated: DataFrame,
     settings: FleetSettings = DEFAULTS,

@@ -36,6 +36,12 @@ def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.kpi_from_source(spark, _telemetry_path(data_dir))
 
 
+def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI rows for reports: every KPI table column a report reads (the
+    rolling features, which no report reads, are left out)."""
+    return batch.kpi_core_frame(_validated(spark, data_dir))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for this run under the session's shared work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
@@ -92,55 +98,55 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_stats(_kpi(spark, data_dir))
+    return reports.kpi_stats(_report_rows(spark, data_dir))
 
 
 def device_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.device_kpi_summary(_kpi(spark, data_dir))
+    return reports.device_kpi_summary(_report_rows(spark, data_dir))
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fleet_summary(_kpi(spark, data_dir))
+    return reports.fleet_summary(_report_rows(spark, data_dir))
 
 
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fleet_overview(_kpi(spark, data_dir))
+    return reports.fleet_overview(_report_rows(spark, data_dir))
 
 
 def mode_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mode_distribution(_kpi(spark, data_dir))
+    return reports.mode_distribution(_report_rows(spark, data_dir))
 
 
 def device_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.device_list(_kpi(spark, data_dir))
+    return reports.device_list(_report_rows(spark, data_dir))
 
 
 def hourly_te(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_te(_kpi(spark, data_dir))
+    return reports.hourly_te(_report_rows(spark, data_dir))
 
 
 def hourly_ete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_ete(_kpi(spark, data_dir))
+    return reports.hourly_ete(_report_rows(spark, data_dir))
 
 
 def error_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.error_health(_kpi(spark, data_dir))
+    return reports.error_health(_report_rows(spark, data_dir))
 
 
 def health_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.health_histogram(reports.error_health(_kpi(spark, data_dir)))
+    return reports.health_histogram(reports.error_health(_report_rows(spark, data_dir)))
 
 
 def most_efficient_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.most_efficient_devices(_kpi(spark, data_dir))
+    return reports.most_efficient_devices(_report_rows(spark, data_dir))
 
 
 def latest_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_device_status(_kpi(spark, data_dir))
+    return reports.latest_device_status(_report_rows(spark, data_dir))
 
 
 def devices_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.devices_at_risk(_kpi(spark, data_dir))
+    return reports.devices_at_risk(_report_rows(spark, data_dir))
 
 
 def _busiest_device(kpi: DataFrame) -> str | None:
@@ -158,40 +164,40 @@ def _busiest_device(kpi: DataFrame) -> str | None:
 
 
 def device_series(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
-    kpi = _kpi(spark, data_dir)
+    kpi = _report_rows(spark, data_dir)
     if device_id is None:
         device_id = _busiest_device(_validated(spark, data_dir)) or ""
     return reports.device_series(kpi, device_id)
 
 
 def maintenance_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.maintenance_actions(_kpi(spark, data_dir))
+    return reports.maintenance_actions(_report_rows(spark, data_dir))
 
 
 def recommend_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recommend_action(reports.latest_device_status(_kpi(spark, data_dir)))
+    return reports.recommend_action(reports.latest_device_status(_report_rows(spark, data_dir)))
 
 
 def at_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.at_risk_alerts(_kpi(spark, data_dir))
+    return reports.at_risk_alerts(_report_rows(spark, data_dir))
 
 
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fleet_snapshot(_kpi(spark, data_dir))
+    return reports.fleet_snapshot(_report_rows(spark, data_dir))
 
 
 def control_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.control_observations(_kpi(spark, data_dir))
+    return reports.control_observations(_report_rows(spark, data_dir))
 
 
 def rank_hardware_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rank_hardware_models(_kpi(spark, data_dir))
+    return reports.rank_hardware_models(_report_rows(spark, data_dir))
 
 
 def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from rigwatch.sources.sinks import json_records
 
-    return json_records(reports.latest_device_status(_kpi(spark, data_dir)), key="device_id")
+    return json_records(reports.latest_device_status(_report_rows(spark, data_dir)), key="device_id")
 
 
 def hardware_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +291,9 @@ def rank_setpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.failure_signatures(build_features(spark, data_dir))
+    # The signatures read only measured columns, which the feature stage
+    # carries unchanged, so they run on the validated readings directly.
+    return diagnostics.failure_signatures(_validated(spark, data_dir))
 
 
 # Model inputs -------------------------------------------------------------
