@@ -177,6 +177,20 @@ def ordered_frames(
         F.col(key).isNull().alias(KEY_NULL),
     )
     sizes = keyed.groupBy(KEY_VALUE, KEY_NULL).agg(F.count(F.lit(1)).alias("_device_rows"))
+    # One small job: how many devices, and is any of them too large for one
+    # task? Usually none is, and the layout needs no join and no numbering.
+    shape = sizes.agg(
+        F.count(F.lit(1)).alias("devices"), F.max("_device_rows").alias("largest")
+    ).first()
+    if shape is None or shape["largest"] is None or shape["largest"] <= layout.chunk_rows:
+        return keyed.select(
+            *df.columns,
+            KEY_VALUE,
+            KEY_NULL,
+            F.lit(None).cast("long").alias(SEQ),
+            F.lit(0).cast("long").alias(CHUNK),
+            F.lit(False).alias(HALO),
+        )
     sized = join_small(keyed, sizes, on=[KEY_VALUE, KEY_NULL], how="inner")
     whole = sized.filter(F.col("_device_rows") <= F.lit(int(layout.chunk_rows))).select(
         *df.columns,
