@@ -186,9 +186,12 @@ def fit_isolation_forest(
 
     nodes = grouped.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
     model = IsolationForestModel(list(features), psi, 0.0, nodes, trees)
-    # Offset: the contamination quantile of -s over the training rows.
+    # Offset: the contamination quantile of -s over the training rows, from
+    # a bounded-memory quantile sketch (rank error about 1e-5).
     scored = score_isolation_forest(df, model, raw_only=True)
-    q = scored.agg(F.percentile("_neg_s", F.lit(contamination)).alias("q")).first()["q"]
+    q = scored.agg(
+        F.percentile_approx("_neg_s", F.lit(contamination), F.lit(100_000)).alias("q")
+    ).first()["q"]
     model.offset = float(q) if q is not None else 0.0
     return model
 

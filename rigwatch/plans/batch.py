@@ -108,11 +108,16 @@ def stage_path(dest: str, table: str) -> str:
 
 
 def write_kpi(kpi: DataFrame, path: str) -> None:
-    """Store KPI rows partitioned by calendar date, each date's files sorted
-    by device and time so device lookups skip row groups."""
+    """Store KPI rows partitioned by calendar date, each file sorted by
+    device and time so device lookups skip row groups.
+
+    The ``rebalance`` hint hashes rows by date and lets adaptive execution
+    split a date's data over as many tasks as its size needs (and merge
+    small ones), so files come out evenly sized and no day sits in one task.
+    """
     (
         kpi.withColumn(DATE, F.to_date("timestamp"))
-        .repartition(DATE)
+        .hint("rebalance", DATE)
         .sortWithinPartitions(DATE, "device_id", "timestamp")
         .write.mode("overwrite")
         .partitionBy(DATE)
