@@ -82,13 +82,18 @@ def standardize(
 ) -> DataFrame:
     """Valid readings with ``z_<sensor>`` = (x - mean) / (std + 1e-8).
 
-    The statistics are a one-row table, joined by broadcast.
+    The statistics are one row; each enters as a scalar subquery (Spark
+    evaluates the shared aggregate once).
     """
     if stats is None:
         stats = sensor_stats(validated)
-    rows = validated.filter(F.col("is_valid")).crossJoin(F.broadcast(stats))
+    rows = validated.filter(F.col("is_valid"))
+
+    def stat(name: str) -> Column:
+        return stats.select(name).scalar()
+
     z = [
-        ((F.col(s).cast("double") - F.col(f"mean_{s}")) / (F.col(f"std_{s}") + F.lit(STD_EPSILON))).alias(
+        ((F.col(s).cast("double") - stat(f"mean_{s}")) / (stat(f"std_{s}") + F.lit(STD_EPSILON))).alias(
             f"z_{s}"
         )
         for s in SENSORS

@@ -167,21 +167,17 @@ def error_health(kpi: DataFrame) -> DataFrame:
     """Per device: mean errors, mean temperature and an error-based health
     score, 1 - mean errors / max(worst device's mean errors, 1).
 
-    The worst mean is a one-row aggregate of the per-device table, joined
-    back by broadcast (one row, so its size is fixed).
+    The worst mean is a scalar subquery over the per-device table.
     """
     per_device = kpi.groupBy("device_id").agg(
         F.avg("error_count").alias("avg_errors"), F.avg("chip_temperature_c").alias("avg_temp")
     )
-    worst = per_device.agg(F.max("avg_errors").alias("_worst"))
-    scored = per_device.crossJoin(F.broadcast(worst))
-    return scored.select(
+    worst = per_device.agg(F.max("avg_errors")).scalar()
+    return per_device.select(
         "device_id",
         "avg_errors",
         "avg_temp",
-        (F.lit(1.0) - F.col("avg_errors") / F.greatest(F.col("_worst"), F.lit(1.0))).alias(
-            "health_score"
-        ),
+        (F.lit(1.0) - F.col("avg_errors") / F.greatest(worst, F.lit(1.0))).alias("health_score"),
     )
 
 
@@ -392,7 +388,7 @@ def fleet_snapshot(kpi: DataFrame, limit: int = 10) -> DataFrame:
             )
         ).alias("_top")
     ).select(F.transform("_top", lambda e: e["row"]).alias("at_risk"))
-    return fleet_summary(kpi).crossJoin(packed).select(
+    return fleet_summary(kpi).withColumn("at_risk", packed.scalar()).select(
         "total_miners",
         "avg_hashrate_th",
         "avg_temp_c",

@@ -48,7 +48,7 @@ class SequenceLayout:
     ``chunk_rows`` bounds the rows of one device in one window task.
     """
 
-    bucket_seconds: int = 3600
+    bucket_seconds: int = 60
     chunk_rows: int = 1_000_000
 
 
