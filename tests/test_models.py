@@ -77,6 +77,15 @@ def test_classifier_probabilities_and_attributions(spark, tmp_dir):
     sums = pred["probabilities"].apply(lambda m: sum(dict(m).values()))
     assert np.allclose(sums, 1.0)
     assert (pred["class_id"] == label).mean() > 0.8
+    # Held-out rows drawn from the same rule.
+    hx = rng.normal(size=(200, 28))
+    hy = np.where(hx[:, 0] > 0.8, 2, np.where(hx[:, 1] > 0.8, 3, 0))
+    held = spark.createDataFrame(
+        [(None, None, list(map(float, r)), int(y)) for r, y in zip(hx, hy)],
+        "device_id string, timestamp timestamp, features array<double>, label int",
+    )
+    held_pred = predict_failure(held, model).toPandas()
+    assert (held_pred["class_id"] == hy).mean() > 0.8
     trees = tree_tables(spark, model.models[1], os.path.join(tmp_dir, "t"))
     phi, base = explain(trees, x[:50])
     assert np.allclose(phi.sum(axis=1) + base, margin(trees, x[:50]), atol=1e-6)
