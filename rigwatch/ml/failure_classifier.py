@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -66,6 +67,7 @@ def fit_failure_classifier(
     depth: int = 6,
     rate: float = 0.1,
     seed: int = 42,
+    parallelism: int = 4,
 ) -> FailureClassifier | None:
     """Fit on rows with ``features`` (array of 28 doubles) and ``label``.
     Returns None when there are no rows."""
@@ -76,8 +78,8 @@ def fit_failure_classifier(
         return FailureClassifier(classes)
     data = df.select(array_to_vector("features").alias("_x"), "label").cache()
     targets = classes[1:] if len(classes) == 2 else classes
-    models = []
-    for c in targets:
+
+    def fit_one(c: int) -> GBTClassificationModel:
         gbt = GBTClassifier(
             featuresCol="_x",
             labelCol="_y",
@@ -86,7 +88,12 @@ def fit_failure_classifier(
             stepSize=rate,
             seed=seed,
         )
-        models.append(gbt.fit(data.withColumn("_y", (F.col("label") == c).cast("double"))))
+        return gbt.fit(data.withColumn("_y", (F.col("label") == c).cast("double")))
+
+    # The per-class models are independent Spark jobs; submitting them from
+    # several threads lets the cluster run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(targets)))) as pool:
+        models = list(pool.map(fit_one, targets))
     data.unpersist()
     return FailureClassifier(classes, models)
 
@@ -187,7 +194,7 @@ def explain_failure(
     """Per reading and explained class: the expected margin, the reading's
     margin and its ``top`` feature contributions by absolute size (TreeSHAP).
     Untrained: zero contributions for class 0."""
-    from rigwatch.ml.treeshap import explain, margin
+    from rigwatch.ml.treeshap import TreeTable, explain, margin
     from rigwatch.session import ship_code_to_workers
 
     ship_code_to_workers()
@@ -200,7 +207,8 @@ def explain_failure(
             explained.append((int(c), tree_tables(spark, m, os.path.join(work_path, f"class_{c}"))))
     else:
         explained.append((int(model.classes[0]) if model else 0, []))
-    bc = spark.sparkContext.broadcast(explained)
+    # Broadcast plain arrays; executors need no copy of this package to read them.
+    bc = spark.sparkContext.broadcast([(c, [t.to_arrays() for t in trees]) for c, trees in explained])
 
     def run(batches):
         import numpy as np
@@ -210,7 +218,8 @@ def explain_failure(
             if not len(pdf):
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            for c, trees in bc.value:
+            for c, tree_arrays in bc.value:
+                trees = [TreeTable.from_arrays(a) for a in tree_arrays]
                 if trees:
                     phi, base = explain(trees, x)
                     m = margin(trees, x)

@@ -76,6 +76,37 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
+def mean_path_lengths(nodes: pd.DataFrame, trees: int, x: np.ndarray) -> np.ndarray:
+    """Mean path length of each row over all trees (leaf sizes adjusted)."""
+    total = np.zeros(len(x))
+    for _, t in nodes.groupby("tree", sort=True):
+        t = t.sort_values("node")
+        feat = t["feature"].to_numpy()
+        thr = t["threshold"].to_numpy()
+        left = t["left"].to_numpy()
+        right = t["right"].to_numpy()
+        size = t["size"].to_numpy()
+        at = np.zeros(len(x), dtype=np.int64)
+        depth = np.zeros(len(x))
+        while True:
+            inner = feat[at] >= 0
+            if not inner.any():
+                break
+            rows = np.flatnonzero(inner)
+            f = feat[at[rows]]
+            go_left = x[rows, f] < thr[at[rows]]
+            at[rows] = np.where(go_left, left[at[rows]], right[at[rows]])
+            depth[rows] += 1.0
+        total += depth + average_path_length(size[at])
+    return total / max(trees, 1)
+
+
+def forest_scores(nodes: pd.DataFrame, psi: int, trees: int, x: np.ndarray) -> np.ndarray:
+    """s = 2^(-E[h]/c(psi)), in (0, 1]; higher is more anomalous."""
+    c = float(average_path_length(np.array([psi]))[0]) or 1.0
+    return np.power(2.0, -mean_path_lengths(nodes, trees, x) / c)
+
+
 @dataclass
 class IsolationForestModel:
     """A fitted forest: node table, sample size, offset and feature names."""
@@ -88,32 +119,11 @@ class IsolationForestModel:
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         """Mean path length of each row over all trees (leaf sizes adjusted)."""
-        total = np.zeros(len(x))
-        for _, t in self.nodes.groupby("tree", sort=True):
-            t = t.sort_values("node")
-            feat = t["feature"].to_numpy()
-            thr = t["threshold"].to_numpy()
-            left = t["left"].to_numpy()
-            right = t["right"].to_numpy()
-            size = t["size"].to_numpy()
-            at = np.zeros(len(x), dtype=np.int64)
-            depth = np.zeros(len(x))
-            while True:
-                inner = feat[at] >= 0
-                if not inner.any():
-                    break
-                rows = np.flatnonzero(inner)
-                f = feat[at[rows]]
-                go_left = x[rows, f] < thr[at[rows]]
-                at[rows] = np.where(go_left, left[at[rows]], right[at[rows]])
-                depth[rows] += 1.0
-            total += depth + average_path_length(size[at])
-        return total / max(self.trees, 1)
+        return mean_path_lengths(self.nodes, self.trees, x)
 
     def anomaly_scores(self, x: np.ndarray) -> np.ndarray:
         """s = 2^(-E[h]/c(psi)), in (0, 1]; higher is more anomalous."""
-        c = float(average_path_length(np.array([self.psi]))[0]) or 1.0
-        return np.power(2.0, -self.path_lengths(x) / c)
+        return forest_scores(self.nodes, self.psi, self.trees, x)
 
     # Persistence: parameters as JSON, nodes as Parquet, both under ``path``.
     def save(self, spark: SparkSession, path: str) -> None:
@@ -224,7 +234,8 @@ def score_isolation_forest(
     features = list(model.features)
     offset = model.offset
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(model)
+    # Broadcast plain data; executors need no copy of this package to read it.
+    bc = spark.sparkContext.broadcast((model.nodes, int(model.psi), int(model.trees)))
     out_fields = [T.StructField("_neg_s", T.DoubleType())] if raw_only else [
         T.StructField("raw_score", T.DoubleType()),
         T.StructField("score", T.DoubleType()),
@@ -234,9 +245,9 @@ def score_isolation_forest(
     schema = T.StructType(df.schema.fields + out_fields)
 
     def score(batches):
-        forest = bc.value
+        nodes, psi, trees = bc.value
         for pdf in batches:
-            s = forest.anomaly_scores(_feature_matrix(pdf, features)) if len(pdf) else np.zeros(0)
+            s = forest_scores(nodes, psi, trees, _feature_matrix(pdf, features)) if len(pdf) else np.zeros(0)
             if raw_only:
                 pdf["_neg_s"] = -s
             else:

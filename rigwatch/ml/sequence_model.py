@@ -34,9 +34,7 @@ class SequenceModel:
     threshold: float
 
     def errors(self, windows: np.ndarray) -> np.ndarray:
-        centred = windows - self.mean[None, :]
-        recon = (centred @ self.components) @ self.components.T
-        return np.mean((centred - recon) ** 2, axis=1)
+        return reconstruction_errors(windows, self.mean, self.components)
 
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {
@@ -57,6 +55,13 @@ class SequenceModel:
         return cls(np.array(meta["mean"]), np.array(meta["components"]), float(meta["threshold"]))
 
 
+def reconstruction_errors(windows: np.ndarray, mean: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """Mean squared error of each window against its projection on the components."""
+    centred = windows - mean[None, :]
+    recon = (centred @ components) @ components.T
+    return np.mean((centred - recon) ** 2, axis=1)
+
+
 def fit_sequence_model(
     windows: DataFrame,
     latent: int = 16,
@@ -112,7 +117,10 @@ def score_sequences(windows: DataFrame, model: SequenceModel | None) -> DataFram
     if model is None:
         return windows.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(False)})
     ship_code_to_workers()
-    bc = windows.sparkSession.sparkContext.broadcast(model)
+    # Broadcast plain arrays; executors need no copy of this package to read them.
+    bc = windows.sparkSession.sparkContext.broadcast(
+        {"mean": model.mean, "components": model.components, "threshold": float(model.threshold)}
+    )
     schema = T.StructType(
         windows.schema.fields
         + [T.StructField("anomaly_score", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())]
@@ -122,11 +130,12 @@ def score_sequences(windows: DataFrame, model: SequenceModel | None) -> DataFram
         m = bc.value
         for pdf in batches:
             if len(pdf):
-                err = m.errors(np.stack(pdf["window"].to_numpy()).astype(np.float64))
+                windows_ = np.stack(pdf["window"].to_numpy()).astype(np.float64)
+                err = reconstruction_errors(windows_, m["mean"], m["components"])
             else:
                 err = np.zeros(0)
             pdf["anomaly_score"] = err
-            pdf["is_anomaly"] = err > m.threshold
+            pdf["is_anomaly"] = err > m["threshold"]
             yield pdf
 
     return windows.mapInPandas(score, schema)
