@@ -76,7 +76,17 @@ def fit_failure_classifier(
         return None
     if len(classes) == 1:
         return FailureClassifier(classes)
-    data = df.select(array_to_vector("features").alias("_x"), "label").cache()
+    data = df.select(array_to_vector("features").alias("_x"), "label")
+    # Boosting runs several jobs per round over every partition of its
+    # input; spread the cached training table over the cluster's cores,
+    # whatever partitioning the previous stage (or adaptive coalescing) left.
+    target = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = data.rdd.getNumPartitions()
+    if parts > target:
+        data = data.coalesce(target)
+    elif parts < target:
+        data = data.repartition(target)
+    data = data.cache()
     targets = classes[1:] if len(classes) == 2 else classes
 
     def fit_one(c: int) -> GBTClassificationModel:
