@@ -12,6 +12,7 @@ from rigwatch.llm import (
     exact_duplicates,
     license_scan,
     mixing,
+    near_duplicates,
     packing,
     quality,
     secret_scan,
@@ -89,3 +90,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(spark.read.parquet(table_path(data_dir, "pages")), path)
     return warc.read_archives(spark, path)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of similar texts per document, and which of them stays."""
+    return near_duplicates.find_near_duplicates(documents(spark, data_dir))
