@@ -15,6 +15,7 @@ from rigwatch.llm import (
     near_duplicates,
     packing,
     quality,
+    repeated_text,
     secret_scan,
     token_counts,
     warc,
@@ -95,3 +96,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of similar texts per document, and which of them stays."""
     return near_duplicates.find_near_duplicates(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat earlier text, and a digest of the rest."""
+    rows = repeated_text.remove_repeats(documents(spark, data_dir))
+    return rows.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
