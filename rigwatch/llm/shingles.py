@@ -38,7 +38,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int, known: dict[int, np.ndarray]) -> np.ndarray:
-    if len(known.get(base, ())) < n:
+    if base not in known or len(known[base]) < n:
         row = np.full(max(n, _SLICE + 1), base, dtype=np.uint64)
         row[0] = 1
         known[base] = np.multiply.accumulate(row)

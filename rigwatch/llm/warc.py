@@ -181,19 +181,16 @@ def chain_starts(marks: DataFrame) -> DataFrame:
     runs = marks.join(landings, landed, "left").withColumn("run", F.sum(starts.cast("int")).over(order))
     runs = checkpointed(runs.select("file", "at", "next", "run"))
     hops = runs.groupBy("file", "run").agg(F.min("at").alias("at"), F.max("next").alias("next"))
-    hops = checkpointed(hops)
+    hops = hops.select("file", "at", "next")
+    real = hops.select(F.col("file").alias("f"), F.col("at").alias("a"))
+    on = (F.col("file") == F.col("f")) & (F.col("next") == F.col("a"))
+    hops = checkpointed(hops.join(real, on, "left").select("file", "at", F.col("a").alias("next")))
     reached = hops.where("at = 0").select("file", "at")
-    while True:
-        targets = hops.select(F.col("file").alias("f"), F.col("at").alias("a"), F.col("next").alias("n"))
-        on = (F.col("file") == F.col("f")) & (F.col("next") == F.col("a"))
-        linked = checkpointed(hops.join(targets, on))
-        if not linked.take(1):
-            break
-        steps = linked.select("file", "at", F.col("a").alias("to"))
-        reached = checkpointed(
-            reached.union(reached.join(steps, ["file", "at"]).select("file", F.col("to").alias("at"))).distinct()
-        )
-        hops = linked.select("file", "at", F.col("n").alias("next"))
+    while hops.where("next is not null").take(1):
+        steps = hops.where("next is not null").join(reached, ["file", "at"])
+        reached = checkpointed(reached.union(steps.select("file", "next")).distinct())
+        after = hops.select(F.col("file").alias("f"), F.col("at").alias("a"), F.col("next").alias("n"))
+        hops = checkpointed(hops.join(after, on, "left").select("file", "at", F.col("n").alias("next")))
     first = runs.groupBy("file", "run").agg(F.min("at").alias("at"))
     return runs.join(first.join(reached, ["file", "at"]).select("file", "run"), ["file", "run"]).select("file", "at")
 
