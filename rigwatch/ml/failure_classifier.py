@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from rigwatch.config import FAILURE_CLASSES, SENSORS
 from rigwatch.operators.health import failure_name
+from rigwatch.operators.sampling import hash_sample
+from rigwatch.sources.stored import read_if_stored
 
 FEATURE_NAMES = (
     list(SENSORS)
@@ -29,6 +31,9 @@ FEATURE_NAMES = (
     + [f"{s}_std5" for s in SENSORS]
 )
 
+#: Training rows that one task of a boosting job takes.
+ROWS_PER_TASK = 5_000
+
 
 @dataclass
 class FailureClassifier:
@@ -46,10 +51,10 @@ class FailureClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureClassifier | None":
-        try:
-            meta = json.loads(spark.read.parquet(os.path.join(path, "meta")).first()["meta"])
-        except Exception:
+        stored = read_if_stored(spark, os.path.join(path, "meta"))
+        if stored is None:
             return None
+        meta = json.loads(stored.first()["meta"])
         models = [
             GBTClassificationModel.load(os.path.join(path, f"model_{i}")) for i in range(meta["models"])
         ]
@@ -68,25 +73,23 @@ def fit_failure_classifier(
     rate: float = 0.1,
     seed: int = 42,
     parallelism: int = 4,
+    max_rows: int = 50_000,
 ) -> FailureClassifier | None:
     """Fit on rows with ``features`` (array of 28 doubles) and ``label``.
-    Returns None when there are no rows."""
+
+    Boosting reads its input several times per round, so it learns from a seeded
+    sample of at most ``max_rows`` labelled rows. Returns None when there are no rows.
+    """
     classes = observed_classes(df)
     if not classes:
         return None
     if len(classes) == 1:
         return FailureClassifier(classes)
-    data = df.select(array_to_vector("features").alias("_x"), "label")
-    # Boosting runs several jobs per round over every partition of its
-    # input; spread the cached training table over the cluster's cores,
-    # whatever partitioning the previous stage (or adaptive coalescing) left.
-    target = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parts = data.rdd.getNumPartitions()
-    if parts > target:
-        data = data.coalesce(target)
-    elif parts < target:
-        data = data.repartition(target)
-    data = data.cache()
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    sample = hash_sample(df.select("features", "label"), max_rows, seed).cache()
+    # Each round starts several small jobs, so few rows get few tasks.
+    parts = min(cores, 1 + sample.count() // ROWS_PER_TASK)
+    data = sample.repartition(parts).select(array_to_vector("features").alias("_x"), "label").cache()
     targets = classes[1:] if len(classes) == 2 else classes
 
     def fit_one(c: int) -> GBTClassificationModel:
@@ -105,6 +108,7 @@ def fit_failure_classifier(
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(targets)))) as pool:
         models = list(pool.map(fit_one, targets))
     data.unpersist()
+    sample.unpersist()
     return FailureClassifier(classes, models)
 
 

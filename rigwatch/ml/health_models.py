@@ -3,8 +3,8 @@
 Training reads valid telemetry: the sensor statistics of healthy readings,
 the sequence model on healthy readings' 48-step windows, the isolation
 forest on healthy readings' standardised sensors and the failure classifier
-on every valid reading's 28 features. Scoring lays each device's valid
-readings out once (:mod:`rigwatch.operators.sequence`) and derives both the
+on every valid reading's 28 features. Scoring covers every reading, invalid and
+repeated ones too. It lays each device's readings out once (:mod:`rigwatch.operators.sequence`) and derives both the
 sequence window and the classifier features in that single pass.
 """
 
@@ -15,6 +15,7 @@ import logging
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from rigwatch.operators.model_inputs import (
 )
 from rigwatch.operators.sequence import DEFAULT_LAYOUT, SequenceLayout, chunk_window, drop_layout, ordered_frames
 from rigwatch.session import ship_code_to_workers
+from rigwatch.sources.stored import read_if_stored
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +50,11 @@ class HealthModels:
     classifier: FailureClassifier | None
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(json.dumps(self.stats),)], "stats string").coalesce(1).write.mode(
+        """Store the models under ``path``, replacing those stored before. The scaler
+        table also lists the trained parts, so an older part never comes back."""
+        parts = {p: getattr(self, p) is not None for p in ("sequence", "forest", "classifier")}
+        row = (json.dumps(self.stats), json.dumps(parts))
+        spark.createDataFrame([row], "stats string, parts string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(os.path.join(path, "scaler"))
         if self.sequence is not None:
@@ -60,21 +66,34 @@ class HealthModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HealthModels":
-        """Models saved under ``path``; any missing part loads as untrained."""
-        try:
-            stats = json.loads(spark.read.parquet(os.path.join(path, "scaler")).first()["stats"])
-        except Exception:
-            stats = None
+        """Models saved under ``path``; untrained ones if nothing was saved there.
+        Models that are there but can't be read are an error."""
+        stored = read_if_stored(spark, os.path.join(path, "scaler"))
+        if stored is None:
+            return cls(None, None, None, None)
+        row = stored.first()
+        trained = json.loads(row["parts"])
+
+        def part(name: str, kind, folder: str):
+            if not trained[name]:
+                return None
+            model = kind.load(spark, os.path.join(path, folder))
+            if model is None:
+                raise FileNotFoundError(f"{folder} is missing under {path}")
+            return model
+
         return cls(
-            stats,
-            SequenceModel.load(spark, os.path.join(path, "sequence_model")),
-            IsolationForestModel.load(spark, os.path.join(path, "isolation_forest")),
-            FailureClassifier.load(spark, os.path.join(path, "failure_classifier")),
+            json.loads(row["stats"]),
+            part("sequence", SequenceModel, "sequence_model"),
+            part("forest", IsolationForestModel, "isolation_forest"),
+            part("classifier", FailureClassifier, "failure_classifier"),
         )
 
 
 def _stats_dict(validated: DataFrame) -> dict[str, float]:
-    row = sensor_stats(validated).first()
+    """Sensor statistics of healthy readings; a NaN reading says nothing, as a null."""
+    numbers = {s: F.nanvl(F.col(s).cast("double"), F.lit(None).cast("double")) for s in SENSORS}
+    row = sensor_stats(validated.withColumns(numbers)).first()
     return {k: (float(v) if v is not None else None) for k, v in row.asDict().items()}
 
 
@@ -97,15 +116,15 @@ def _finite_or_zero(c):
 
 
 def model_inputs_frame(
-    validated: DataFrame,
+    readings: DataFrame,
     stats: dict[str, float] | None,
     layout: SequenceLayout = DEFAULT_LAYOUT,
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """Valid readings with z-scores, the flat ``window`` and ``features``,
-    computed over one per-device layout."""
+    """The readings with z-scores, the flat ``window`` and ``features``,
+    computed over one per-device layout. Training passes valid readings only."""
     # Models see missing and NaN readings as 0 (the fleet mean for z-scores).
-    rows = _standardised(validated.filter(F.col("is_valid")), stats)
+    rows = _standardised(readings, stats)
     rows = rows.withColumns({z: _finite_or_zero(F.col(z)) for z in Z_COLUMNS}).select(
         "*",
         F.array(*[F.col(z) for z in Z_COLUMNS]).alias("_z"),
@@ -140,12 +159,17 @@ def train_models(
     classifier on valid telemetry (labels from the device's failure type)."""
     ship_code_to_workers()
     stats = _stats_dict(validated)
-    inputs = model_inputs_frame(validated, stats, layout).withColumn("label", label_expr())
+    valid = validated.filter(F.col("is_valid"))
+    inputs = (
+        model_inputs_frame(valid, stats, layout)
+        .select("is_healthy", "window", "features", *Z_COLUMNS, label_expr().alias("label"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
     healthy = inputs.filter(F.col("is_healthy"))
     n_healthy = healthy.count()
     if n_healthy < MIN_HEALTHY_ROWS:
         log.warning("only %d healthy readings to train the detectors on", n_healthy)
-    sequence = fit_sequence_model(healthy.select("window"), latent=latent, seed=seed)
+    sequence = fit_sequence_model(healthy.select("window"), latent=latent)
     forest = (
         fit_isolation_forest(healthy.select(*Z_COLUMNS), Z_COLUMNS, trees=trees, seed=seed)
         if n_healthy
@@ -154,11 +178,12 @@ def train_models(
     classifier = fit_failure_classifier(
         inputs.select("features", "label"), rounds=rounds, depth=depth, rate=rate, seed=seed
     )
+    inputs.unpersist()
     return HealthModels(stats, sequence, forest, classifier)
 
 
 def score_detectors(inputs: DataFrame, models: HealthModels) -> DataFrame:
-    """Sequence score and flag, isolation-forest flag, in one numpy pass."""
+    """Sequence score and flag, isolation-forest score and flag."""
     from rigwatch.ml.isolation_forest import score_isolation_forest
     from rigwatch.ml.sequence_model import score_sequences
 
@@ -180,7 +205,7 @@ def evaluate_health(
     exclude_normal: bool = False,
     layout: SequenceLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Per valid reading: sequence score and flag, forest flag, failure
+    """Per reading: sequence score and flag, forest flag, failure
     probabilities, then health score, status and predicted failure. Without
     a sequence model the score is 0 and the status 'unknown'."""
     inputs = model_inputs_frame(validated, models.stats, layout)

@@ -1,9 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) trained and applied on Spark.
 
-Training never multiplies the table by the number of trees: one seeded
-hash-ranked sample of ``trees x psi`` rows is drawn (a top-k), split into
-``trees`` groups of ``psi`` rows, and each group grows one tree inside
-``applyInPandas``. Trees are small fixed-size node tables (at most
+Training never multiplies the table by the number of trees: a seeded hash
+picks about twice the rows that the trees need during the scan, and each tree
+grows from its first ``psi`` rows inside ``applyInPandas``. Trees are small fixed-size node tables (at most
 ``2 psi - 1`` nodes each), so the forest is collected and broadcast for
 scoring, which runs as a vectorised numpy pass over Arrow batches.
 
@@ -21,11 +20,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.session import ship_code_to_workers
+from rigwatch.sources.stored import read_if_stored
 
 NODE_SCHEMA = T.StructType(
     [
@@ -138,11 +138,11 @@ class IsolationForestModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForestModel | None":
         """The saved forest, or None (untrained) when nothing is saved there."""
-        try:
-            meta = json.loads(spark.read.parquet(os.path.join(path, "meta")).first()["meta"])
-            nodes = spark.read.parquet(os.path.join(path, "nodes")).toPandas()
-        except Exception:
+        stored = read_if_stored(spark, os.path.join(path, "meta"))
+        if stored is None:
             return None
+        meta = json.loads(stored.first()["meta"])
+        nodes = spark.read.parquet(os.path.join(path, "nodes")).toPandas()
         return cls(meta["features"], int(meta["psi"]), float(meta["offset"]), nodes, int(meta["trees"]))
 
 
@@ -166,24 +166,8 @@ def fit_isolation_forest(
     n = df.count()
     psi = int(min(max_samples, max(n, 1)))
     depth = int(math.ceil(math.log2(max(psi, 2))))
-    cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
-    keyed = df.select(*cols).withColumn(
-        "_k", F.xxhash64(F.lit(seed), *[F.col(f) for f in features])
-    )
-    # One sample of trees x psi rows (drawn with replacement across trees
-    # when the table is smaller), ranked by a seeded hash: a top-k.
-    per_tree = psi
-    sample = keyed.orderBy("_k").limit(trees * per_tree) if n >= trees * per_tree else None
-    if sample is None:
-        reps = int(math.ceil(trees * per_tree / max(n, 1)))
-        sample = keyed.select(
-            "*", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("_rep")
-        ).withColumn("_k", F.xxhash64(F.col("_k"), F.col("_rep"))).drop("_rep").orderBy("_k").limit(
-            trees * per_tree
-        )
-    grouped = sample.withColumn(
-        "tree", (F.row_number().over(_global_order()) - 1) % F.lit(trees)
-    )
+    cols = [F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(0.0)).alias(f) for f in features]
+    drawn = draw_samples(df.select(*cols), n, trees, psi, seed)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
@@ -194,7 +178,7 @@ def fit_isolation_forest(
         return out.astype({"tree": "int32", "node": "int32", "feature": "int32", "left": "int32",
                            "right": "int32", "size": "int32"})
 
-    nodes = grouped.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    nodes = drawn.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
     model = IsolationForestModel(list(features), psi, 0.0, nodes, trees)
     # Offset: the contamination quantile of -s over the training rows, from
     # a bounded-memory quantile sketch (rank error about 1e-5).
@@ -206,11 +190,26 @@ def fit_isolation_forest(
     return model
 
 
-def _global_order():
-    from pyspark.sql import Window
-
-    # Over the drawn sample only (trees x psi rows), a bounded single task.
-    return Window.orderBy("_k")
+def draw_samples(rows: DataFrame, n: int, trees: int, size: int, seed: int) -> DataFrame:
+    """Adds ``tree`` and repeats rows, so that each tree has ``size`` different rows.
+
+    Every row applies to some trees, by a seeded hash, so that about twice as many
+    rows apply as are needed; each tree then takes the first ``size``. The same
+    rule holds for a few hundred rows and for any number.
+    """
+    wanted = 2.0 * trees * size
+    tries = int(min(trees, max(1, math.ceil(wanted / max(n, 1)))))
+    chance = min(1.0, wanted / (max(n, 1) * tries))
+    key = F.xxhash64(F.lit(seed), *rows.columns)
+    attempt = F.explode(F.sequence(F.lit(0), F.lit(tries - 1))).alias("_try")
+    applied = rows.select("*", key.alias("_k"), attempt)
+    tree = F.pmod(F.col("_k") + F.col("_try"), F.lit(trees)).cast("int")
+    applied = applied.withColumn("tree", tree).withColumn("_k", F.xxhash64("_k", "_try"))
+    applied = applied.where(F.pmod("_k", F.lit(1_000_000_007)) < chance * 1_000_000_007)
+    first = Window.partitionBy("tree").orderBy("_k")
+    return applied.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= size).drop(
+        "_n", "_k", "_try"
+    )
 
 
 SCORE_FIELDS = "raw_score double, score double, is_anomaly boolean, label int"
@@ -231,31 +230,24 @@ def score_isolation_forest(
             }
         )
     ship_code_to_workers()
-    features = list(model.features)
-    offset = model.offset
-    spark = df.sparkSession
     # Broadcast plain data; executors need no copy of this package to read it.
-    bc = spark.sparkContext.broadcast((model.nodes, int(model.psi), int(model.trees)))
-    out_fields = [T.StructField("_neg_s", T.DoubleType())] if raw_only else [
-        T.StructField("raw_score", T.DoubleType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("is_anomaly", T.BooleanType()),
-        T.StructField("label", T.IntegerType()),
-    ]
-    schema = T.StructType(df.schema.fields + out_fields)
-
-    def score(batches):
-        nodes, psi, trees = bc.value
-        for pdf in batches:
-            s = forest_scores(nodes, psi, trees, _feature_matrix(pdf, features)) if len(pdf) else np.zeros(0)
-            if raw_only:
-                pdf["_neg_s"] = -s
-            else:
-                raw = -s - offset
-                pdf["raw_score"] = raw
-                pdf["score"] = np.maximum(0.0, -raw)
-                pdf["is_anomaly"] = raw < 0
-                pdf["label"] = np.where(raw < 0, -1, 1).astype(np.int32)
-            yield pdf
-
-    return df.mapInPandas(score, schema)
+    shared = df.sparkSession.sparkContext.broadcast((model.nodes, int(model.psi), int(model.trees)))
+
+    @F.pandas_udf("double")
+    def unlikely(rows: pd.Series) -> pd.Series:
+        if not len(rows):
+            return pd.Series([], dtype=float)
+        return pd.Series(-forest_scores(*shared.value, np.stack(rows.to_numpy()).astype(float)))
+
+    values = [F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(0.0)) for f in model.features]
+    scored = df.withColumn("_neg_s", unlikely(F.array(*values)))
+    if raw_only:
+        return scored
+    raw = F.col("raw_score")
+    return scored.withColumn("raw_score", F.col("_neg_s") - F.lit(float(model.offset))).drop("_neg_s").withColumns(
+        {
+            "score": F.greatest(F.lit(0.0), -raw),
+            "is_anomaly": raw < 0,
+            "label": F.when(raw < 0, F.lit(-1)).otherwise(F.lit(1)),
+        }
+    )

@@ -2,11 +2,11 @@
 16-wide linear bottleneck (principal components), with a threshold at the
 95th percentile of training reconstruction error.
 
-Fitting uses Spark ML: the mean window comes from ``Summarizer`` and the
-components from ``PCA`` (a distributed Gram matrix, 336 x 336), fitted on a
-bounded seeded sample of healthy windows. Scoring projects each window and
-measures the mean squared reconstruction error with numpy over Arrow
-batches, the 336 x 16 components broadcast to every task.
+Fitting uses Spark ML over all healthy windows: the mean window comes from
+``Summarizer`` and the components from ``PCA``, whose 336 x 336 Gram matrix is
+summed on the executors. Scoring projects each window and measures the mean
+squared reconstruction error with numpy in a pandas UDF, so only the window goes
+to Python and only its error comes back.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rigwatch.session import ship_code_to_workers
+from rigwatch.sources.stored import read_if_stored
 
 
 @dataclass
@@ -48,10 +49,10 @@ class SequenceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SequenceModel | None":
-        try:
-            meta = json.loads(spark.read.parquet(os.path.join(path, "sequence")).first()["model"])
-        except Exception:
+        stored = read_if_stored(spark, os.path.join(path, "sequence"))
+        if stored is None:
             return None
+        meta = json.loads(stored.first()["model"])
         return cls(np.array(meta["mean"]), np.array(meta["components"]), float(meta["threshold"]))
 
 
@@ -63,53 +64,32 @@ def reconstruction_errors(windows: np.ndarray, mean: np.ndarray, components: np.
 
 
 def fit_sequence_model(
-    windows: DataFrame,
-    latent: int = 16,
-    max_windows: int = 10000,
-    quantile: float = 0.95,
-    seed: int = 42,
+    windows: DataFrame, latent: int = 16, quantile: float = 0.95
 ) -> SequenceModel | None:
-    """Fit on a ``window`` column of flat arrays (healthy readings).
-
-    At most ``max_windows`` windows, drawn by a seeded content hash (a
-    top-k), train the model. Returns None when there is nothing to fit.
-    """
-    ship_code_to_workers()
-    sample = (
-        windows.select("window")
-        .orderBy(F.xxhash64(F.lit(seed), F.col("window")))
-        .limit(max_windows)
-        .select(array_to_vector("window").alias("v"))
-        .cache()
+    """Fit on a ``window`` column of flat arrays (healthy readings), all of them.
+    Returns None when there is nothing to fit."""
+    vectors = windows.select("window", array_to_vector("window").alias("v")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    stats = sample.select(Summarizer.mean(F.col("v")).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
-        sample.unpersist()
+    stats = vectors.select(Summarizer.mean(F.col("v")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        vectors.unpersist()
         return None
     mean = stats["m"].toArray()
-    width = len(mean)
-    k = int(min(latent, width, stats["n"]))
+    k = int(min(latent, len(mean), stats["n"]))
     # PCA's fit works on the covariance matrix, which is centred already;
     # only its transform would need the mean subtracted, and scoring below
     # subtracts it itself.
-    pca = PCA(k=k, inputCol="v", outputCol="p").fit(sample)
-    components = pca.pc.toArray()
+    components = PCA(k=k, inputCol="v", outputCol="p").fit(vectors).pc.toArray()
     model = SequenceModel(mean, components, 0.0)
-    errors = score_sequences(
-        sample.select(F.col("v").alias("_v")).select(_vector_to_array("_v").alias("window")), model
+    errors = score_sequences(vectors.select("window"), model)
+    model.threshold = float(
+        errors.agg(F.percentile_approx("anomaly_score", F.lit(quantile), F.lit(100_000))).first()[0]
     )
-    q = errors.agg(F.percentile("anomaly_score", F.lit(quantile)).alias("q")).first()["q"]
-    model.threshold = float(q) if q is not None else 0.0
-    sample.unpersist()
+    vectors.unpersist()
     return model
 
 
-def _vector_to_array(col: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(col))
-
-
 def score_sequences(windows: DataFrame, model: SequenceModel | None) -> DataFrame:
     """Add ``anomaly_score`` (mean squared reconstruction error) and
     ``is_anomaly`` (score above the threshold) for each ``window``.
@@ -118,24 +98,13 @@ def score_sequences(windows: DataFrame, model: SequenceModel | None) -> DataFram
         return windows.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(False)})
     ship_code_to_workers()
     # Broadcast plain arrays; executors need no copy of this package to read them.
-    bc = windows.sparkSession.sparkContext.broadcast(
-        {"mean": model.mean, "components": model.components, "threshold": float(model.threshold)}
-    )
-    schema = T.StructType(
-        windows.schema.fields
-        + [T.StructField("anomaly_score", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())]
-    )
+    shared = windows.sparkSession.sparkContext.broadcast((model.mean, model.components))
+
+    @F.pandas_udf("double")
+    def error(window: pd.Series) -> pd.Series:
+        if not len(window):
+            return pd.Series([], dtype=float)
+        return pd.Series(reconstruction_errors(np.stack(window.to_numpy()).astype(float), *shared.value))
 
-    def score(batches):
-        m = bc.value
-        for pdf in batches:
-            if len(pdf):
-                windows_ = np.stack(pdf["window"].to_numpy()).astype(np.float64)
-                err = reconstruction_errors(windows_, m["mean"], m["components"])
-            else:
-                err = np.zeros(0)
-            pdf["anomaly_score"] = err
-            pdf["is_anomaly"] = err > m["threshold"]
-            yield pdf
-
-    return windows.mapInPandas(score, schema)
+    scored = windows.withColumn("anomaly_score", error("window"))
+    return scored.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(float(model.threshold)))

@@ -20,9 +20,9 @@ def join_small(
     """Join ``fact`` to ``small``, broadcasting ``small`` only when it is
     counted to hold at most ``max_rows`` rows; otherwise a shuffle join.
 
-    The count runs the small side's plan once, which for an aggregate or a
-    dimension table is a scan and a partial aggregation.
+    The small side is kept from the count to the join, so it is computed once.
     """
+    small = small.persist()
     if small.count() <= max_rows:
         return fact.join(F.broadcast(small), on, how)
     return fact.join(small, on, how)

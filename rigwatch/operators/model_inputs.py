@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigwatch.operators.sampling import hash_sample
 from rigwatch.config import SENSORS
 from rigwatch.operators.sequence import (
     DEFAULT_LAYOUT,
@@ -104,14 +105,8 @@ def standardize(
 def sample_training(training: DataFrame, n: int = 10000, seed: int = 0) -> DataFrame:
     """min(n, rows) rows without replacement, the same for the same input
     and seed whatever the partitioning.
-
-    Each row's rank is a seeded 64-bit hash of its content, ties broken by
-    the content itself; the top ``n`` is a top-k (``n`` rows per task, then
-    merged), never a global sort.
     """
-    cols = [F.col(c) for c in training.columns]
-    key = F.xxhash64(F.lit(int(seed)), *cols)
-    return training.orderBy(key, *[c.asc_nulls_first() for c in cols]).limit(int(n))
+    return hash_sample(training, n, seed)
 
 
 def classifier_feature_columns() -> dict[str, Column]:

@@ -30,6 +30,7 @@ from rigwatch.schema import (
     DEVICE_FEATURE_COLUMNS,
 )
 from rigwatch.session import use_utc
+from rigwatch.sources.stored import read_if_stored
 from rigwatch.sources.telemetry import ingest_telemetry
 
 STAGE_TABLES = ("telemetry", "features", "features_enriched", "kpi")
@@ -120,6 +121,7 @@ def write_kpi(kpi: DataFrame, path: str) -> None:
         .hint("rebalance", DATE)
         .sortWithinPartitions(DATE, "device_id", "timestamp")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(DATE)
         .parquet(path)
     )
@@ -131,6 +133,29 @@ def read_kpi(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(stage_path(dest, "kpi")).select(*KPI_COLUMNS)
 
 
+def store_telemetry(
+    spark: SparkSession, source: str, dest: str, settings: FleetSettings = DEFAULTS
+) -> DataFrame:
+    """Ingest ``source``, replace the tables ``telemetry`` and ``validation_report``
+    under ``dest``, and return the stored readings."""
+    path = stage_path(dest, "telemetry")
+    validated = validated_telemetry(spark, source, settings)
+    validated.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(path)
+    telemetry = spark.read.parquet(path)
+    validation_report(telemetry).write.mode("overwrite").parquet(stage_path(dest, "validation_report"))
+    return telemetry
+
+
+def store_features(telemetry: DataFrame, dest: str, settings: FleetSettings = DEFAULTS) -> DataFrame:
+    """Replace the tables ``features_enriched`` and ``features`` under ``dest`` and
+    return the stored enriched rows. The windows are computed once."""
+    path = export_features(feature_frame(telemetry, settings), stage_path(dest, "features_enriched"))
+    enriched = telemetry.sparkSession.read.parquet(path)
+    features = enriched.select(*INGESTED_COLUMNS, *DEVICE_FEATURE_COLUMNS)
+    features.write.mode("overwrite").parquet(stage_path(dest, "features"))
+    return enriched
+
+
 def run_pipeline(
     spark: SparkSession,
     source: str,
@@ -149,11 +174,7 @@ def run_pipeline(
     tables. The windows are computed once: the feature tables are
     projections of the stored KPI table.
     """
-    validated = validated_telemetry(spark, source, settings)
-    telemetry_path = stage_path(dest, "telemetry")
-    validated.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(telemetry_path)
-    telemetry = spark.read.parquet(telemetry_path)
-
+    telemetry = store_telemetry(spark, source, dest, settings)
     write_kpi(kpi_frame(telemetry, settings, layout), stage_path(dest, "kpi"))
     kpi = read_kpi(spark, dest)
 
@@ -163,7 +184,7 @@ def run_pipeline(
     export_features(kpi, stage_path(dest, "features_enriched"))
     if export_path:
         export_features(kpi, export_path)
-    return validation_report(telemetry)
+    return spark.read.parquet(stage_path(dest, "validation_report"))
 
 
 def register_stage_tables(spark: SparkSession, dest: str) -> list[str]:
@@ -171,9 +192,8 @@ def register_stage_tables(spark: SparkSession, dest: str) -> list[str]:
     names = []
     for table in STAGE_TABLES:
         path = stage_path(dest, table)
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
+        df = read_if_stored(spark, path)
+        if df is None:
             continue
         if table == "kpi":
             df = df.select(*KPI_COLUMNS)

@@ -51,8 +51,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Telemetry in the ingest schema with ``is_valid`` set."""
-    return _validated(spark, data_dir)
+    """Store telemetry in the ingest schema with ``is_valid`` set, and the report of
+    valid and invalid readings beside it; returns the stored readings."""
+    return batch.store_telemetry(spark, _telemetry_path(data_dir), scratch_dir(spark, "telemetry"))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +67,15 @@ def check_physical_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.feature_frame(_validated(spark, data_dir))
+    """Store the feature tables; returns the stored enriched features."""
+    return batch.store_features(_validated(spark, data_dir), scratch_dir(spark, "features"))
 
 
 def compute_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kpi(spark, data_dir)
+    """Store the KPI table partitioned by date; returns the stored rows."""
+    dest = scratch_dir(spark, "kpi")
+    batch.write_kpi(_kpi(spark, data_dir), batch.stage_path(dest, "kpi"))
+    return batch.read_kpi(spark, dest)
 
 
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +119,11 @@ def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mode_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mode_distribution(_report_rows(spark, data_dir))
+    return reports.mode_distribution(_validated(spark, data_dir))
 
 
 def device_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.device_list(_report_rows(spark, data_dir))
+    return reports.device_list(_validated(spark, data_dir))
 
 
 def hourly_te(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +176,7 @@ def device_series(spark: SparkSession, data_dir: str, device_id: str | None = No
 
 
 def maintenance_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.maintenance_actions(_report_rows(spark, data_dir))
+    return reports.maintenance_actions(_validated(spark, data_dir))
 
 
 def recommend_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,6 +333,9 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------
 
 
+# A file stream needs a pattern for its path; braces make one that fits one name only.
+
+
 def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the telemetry stream over the folder's telemetry files until
     caught up, then read the sink."""
@@ -336,7 +344,7 @@ def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "telemetry-stream")
     sink = os.path.join(run, "sink")
     start_telemetry_stream(
-        spark, os.path.join(data_dir, "fleet_telemetry*.parquet"), sink, os.path.join(run, "checkpoint")
+        spark, os.path.join(data_dir, "fleet_telemetry.{parquet}"), sink, os.path.join(run, "checkpoint")
     ).awaitTermination()
     return spark.read.parquet(sink)
 
@@ -349,6 +357,6 @@ def stream_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "command-stream")
     sink = os.path.join(run, "sink")
     start_command_stream(
-        spark, os.path.join(data_dir, "device_states*.parquet"), sink, os.path.join(run, "checkpoint")
+        spark, os.path.join(data_dir, "device_states.{parquet}"), sink, os.path.join(run, "checkpoint")
     ).awaitTermination()
     return spark.read.parquet(sink)

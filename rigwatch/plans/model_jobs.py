@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.config import SENSORS
 from rigwatch.ml.failure_classifier import predict_failure as predict_classes
 from rigwatch.ml.health_models import (
     Z_COLUMNS,
@@ -28,6 +27,7 @@ from rigwatch.operators import control
 from rigwatch.operators.model_inputs import label_expr
 from rigwatch.plans.batch import validated_telemetry
 from rigwatch.plans.jobs import scratch_dir
+from rigwatch.session import work_dir
 from rigwatch.sources.tables import table_path
 
 _TRAINED: dict[tuple[str, str], HealthModels] = {}
@@ -154,42 +154,48 @@ def evaluate_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the trained models, load them back and compare their scores on
-    every valid reading: the largest absolute difference per model."""
+    every reading: the largest difference on one reading, per model."""
     models = trained_models(spark, data_dir)
     path = scratch_dir(spark, "roundtrip")
     models.save(spark, path)
     loaded = HealthModels.load(spark, path)
-    inputs = _inputs(spark, data_dir, models)
-
-    def scores(m: HealthModels) -> DataFrame:
-        d = score_detectors(inputs, m)
-        p = predict_classes(d, m.classifier)
-        return p.select(
-            F.col("anomaly_score").alias("seq"),
-            F.col("if_score").alias("forest"),
-            F.col("confidence").alias("clf"),
-        )
 
-    a = scores(models).agg(F.sum("seq").alias("seq"), F.sum("forest").alias("forest"), F.sum("clf").alias("clf"))
-    b = scores(loaded).agg(F.sum("seq").alias("seq"), F.sum("forest").alias("forest"), F.sum("clf").alias("clf"))
-    ra, rb = a.first(), b.first()
-    same = [
-        ("sequence_model", abs((ra["seq"] or 0) - (rb["seq"] or 0)),
-         (models.sequence.threshold if models.sequence else None) == (loaded.sequence.threshold if loaded.sequence else None)),
-        ("isolation_forest", abs((ra["forest"] or 0) - (rb["forest"] or 0)),
-         (models.forest.offset if models.forest else None) == (loaded.forest.offset if loaded.forest else None)),
-        ("failure_classifier", abs((ra["clf"] or 0) - (rb["clf"] or 0)),
-         (models.classifier.classes if models.classifier else None)
-         == (loaded.classifier.classes if loaded.classifier else None)),
-    ]
-    return spark.createDataFrame(same, "model string, score_sum_difference double, parameters_equal boolean")
+    def scored(rows: DataFrame, m: HealthModels, names: list[str]) -> DataFrame:
+        out = predict_classes(score_detectors(rows, m), m.classifier)
+        figures = [F.col(c).alias(n) for c, n in zip(("anomaly_score", "if_score", "confidence"), names)]
+        return out.select("window", "features", *Z_COLUMNS, *[c for c in rows.columns if c[:5] == "kept_"], *figures)
+
+    names = ["sequence_model", "isolation_forest", "failure_classifier"]
+    before = scored(_inputs(spark, data_dir, models), models, [f"kept_{n}" for n in names])
+    both = scored(before, loaded, names)
+    apart = both.agg(*[F.max(F.abs(F.col(n) - F.col(f"kept_{n}"))).alias(n) for n in names]).first()
+    equal = {
+        "sequence_model": _same(models.sequence, loaded.sequence, "threshold"),
+        "isolation_forest": _same(models.forest, loaded.forest, "offset", "features"),
+        "failure_classifier": _same(models.classifier, loaded.classifier, "classes", "feature_names"),
+    }
+    rows = [("scaler", 0.0, models.stats == loaded.stats), *((n, apart[n], equal[n]) for n in names)]
+    return spark.createDataFrame(rows, "model string, largest_difference double, parameters_equal boolean")
+
+
+def _same(a, b, *fields: str) -> bool:
+    return all(getattr(a, f, None) == getattr(b, f, None) for f in fields)
+
+
+#: One device in so many is kept from training to measure accuracy on.
+HELD_OUT_ONE_IN = 5
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of failure predictions overall and per true class, and the
-    share of readings each detector flags (rollup: label null = overall)."""
-    models = trained_models(spark, data_dir)
-    scored = evaluate_bundle(_validated(spark, data_dir), models).withColumn("label", label_expr())
+    share of readings each detector flags (rollup: label null = overall).
+
+    Measured on devices that the models never saw, chosen by a hash of the id.
+    """
+    readings = _validated(spark, data_dir)
+    held_out = F.pmod(F.xxhash64("device_id"), F.lit(HELD_OUT_ONE_IN)) == 0
+    models = train_bundle(readings.where(~held_out))
+    scored = evaluate_bundle(readings.where(held_out), models).withColumn("label", label_expr())
     return (
         scored.rollup("label")
         .agg(
@@ -202,27 +208,51 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_saved_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score telemetry with stored models; nothing is fitted on it.
+
+    ``path`` is a folder written by an earlier training run. Without one, models
+    are trained on this folder's telemetry, stored, and loaded from there.
+    """
+    if path is None:
+        path = scratch_dir(spark, "models")
+        trained_models(spark, data_dir).save(spark, path)
+    models = HealthModels.load(spark, path)
+    known = F.col("status") != "unknown"
+    return evaluate_bundle(_validated(spark, data_dir), models).select(
+        "device_id",
+        "timestamp",
+        "health_score",
+        "status",
+        F.when(known, F.col("predicted_failure")).alias("predicted_failure"),
+        F.col("is_anomaly").alias("sequence_anomaly"),
+        F.col("if_anomaly").alias("forest_anomaly"),
+    )
+
+
 def health_driven_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health scored with the normal class excluded feeds the control rules
     (ready) for every scored reading, rate-limited per device."""
     models = trained_models(spark, data_dir)
     scored = evaluate_bundle(_validated(spark, data_dir), models, exclude_normal=True)
-    # A reading's id: a hash of its device, time and sensors (exact repeats
-    # of a reading are one state).
+    # Every reading is a state of its own, repeated ones too. Ids are given once
+    # and stored, as later plans read the states more than once.
     states = scored.select(
-        F.xxhash64("device_id", "timestamp", *[F.col(s) for s in SENSORS]).alias("state_id"),
+        F.monotonically_increasing_id().alias("state_id"),
         "device_id",
         "timestamp",
         F.col("chip_temperature_c").alias("temperature"),
         F.col("asic_voltage_mv").alias("voltage"),
         F.when(F.col("status") != "unknown", F.col("health_score")).alias("health_score"),
     )
+    work_dir(spark)
+    states = states.checkpoint()
     decided = control.emergency_override(control.decided_states(states, ready=True))
     return decided.select(*control.DECISION_COLUMNS, "health_score")
 
 
 def explain_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top three TreeSHAP contributions per valid reading and class."""
+    """Top three TreeSHAP contributions per reading and class."""
     from rigwatch.ml.failure_classifier import explain_failure as explain
 
     models = trained_models(spark, data_dir)
@@ -243,25 +273,21 @@ def status_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     from rigwatch.plans.jobs import _kpi
 
     models = trained_models(spark, data_dir)
-    status = reports.latest_device_status(_kpi(spark, data_dir))
-    advice = reports.recommend_action(status).select("device_id", "action", "reason")
-    scored = evaluate_bundle(_validated(spark, data_dir), models).filter(F.col("device_id").isNotNull())
+    # One reading per device gives both the KPIs and the health.
+    scored = evaluate_bundle(_kpi(spark, data_dir), models).filter(F.col("device_id").isNotNull())
+    figures = [c for c in reports.STATUS_COLUMNS if c != "device_id"]
+    health = ["features", "health_score", "status", "class_id", "predicted_failure"]
     newest = scored.groupBy("device_id").agg(
-        F.max_by(
-            F.struct("timestamp", "features", "health_score", "status", "class_id", "predicted_failure"),
-            "timestamp",
-        ).alias("h")
+        F.max_by(F.struct(*figures, *health), F.struct("timestamp", *figures)).alias("h")
     ).select("device_id", "h.*")
+    advice = reports.recommend_action(newest.select(*reports.STATUS_COLUMNS)).select(
+        "device_id", "action", "reason"
+    )
     why = explain(newest.select("device_id", "timestamp", "features"), models.classifier,
                   scratch_dir(spark, "explain"))
-    top = why.groupBy("device_id").agg(
-        F.max_by("top_contributions", "class_id").alias("top_contributions")
-    )
-    doc = (
-        status.join(advice, "device_id", "left")
-        .join(newest.drop("features", "timestamp"), "device_id", "left")
-        .join(top, "device_id", "left")
-    )
+    predicted = newest.select("device_id", "class_id")
+    top = why.join(predicted, ["device_id", "class_id"]).select("device_id", "top_contributions")
+    doc = newest.drop("features").join(advice, "device_id", "left").join(top, "device_id", "left")
     explanation = F.concat_ws(
         " ",
         F.lit("Device"),

@@ -17,36 +17,51 @@ from rigwatch.ml.failure_classifier import (
     predict_failure,
     tree_tables,
 )
-from rigwatch.ml.isolation_forest import IsolationForestModel, fit_isolation_forest, score_isolation_forest
+from rigwatch.ml.health_models import HealthModels, evaluate_health, train_models
+from rigwatch.ml.isolation_forest import draw_samples
 from rigwatch.ml.sequence_model import SequenceModel, fit_sequence_model, score_sequences
 from rigwatch.ml.treeshap import explain, margin
 
-MEAN = [65, 3500, 200, 340, 3000, 0, 25]
-STD = [5, 100, 10, 10, 200, 1, 3]
-OUTLIER = [150, 9000, 0, 600, 6000, 100, 60]
+def readings(spark, n: int):
+    """Made-up healthy minutes of a small fleet: steady sensors, a few of them NaN."""
+    rng = np.random.default_rng(7)
+    sensors = {s: rng.uniform(0.95, 1.05, n) * level for s, level in zip(SENSORS, (60, 3300, 210, 330, 2800, 4, 20))}
+    sensors["asic_power_w"][[3, 40]] = sensors["asic_hashrate_th"][[5, 41]] = np.nan
+    rows = pd.DataFrame(sensors).astype({"error_count": int})
+    start = pd.Timestamp("2026-01-01")
+    rows["timestamp"] = [start + pd.Timedelta(minutes=i // 4) for i in range(n)]
+    rows["device_id"] = [f"d{i % 4}" for i in range(n)]
+    return rows.assign(model="m", operating_mode="normal", asic_clock_freq_mhz=500.0, energy_price_kwh=0.05,
+                       hashprice_ph_day=50.0, is_pre_failure=False, is_valid=True, is_healthy=True, failure_type="none")
 
 
-@pytest.fixture(scope="module")
-def gaussian(spark):
-    rng = np.random.default_rng(42)
-    x = rng.normal(MEAN, STD, size=(500, 7)).astype(np.float32).astype(np.float64)
-    rows = np.vstack([x, [OUTLIER], [MEAN]])
-    return spark.createDataFrame(pd.DataFrame(rows, columns=list(SENSORS)))
+def test_detector_sees_power_despite_nan_readings(spark, tmp_dir):
+    rows = readings(spark, 1200)
+    models = train_models(spark.createDataFrame(rows), trees=60, rounds=2)
+    rows.loc[1199, "asic_power_w"] = 9900.0
+    rows.loc[1198, "is_valid"] = False
+    scored = evaluate_health(spark.createDataFrame(pd.concat([rows, rows.tail(1)])), models).toPandas()
+    assert len(scored) == 1201  # invalid and repeated readings are scored too
+    assert scored[scored.asic_power_w == 9900.0].if_anomaly.all()
+    assert scored.if_anomaly.mean() < 0.15
+    models.save(spark, tmp_dir)
+    again = HealthModels.load(spark, tmp_dir)
+    assert again.stats == models.stats and again.forest.offset == models.forest.offset
+    HealthModels(models.stats, models.sequence, None, None).save(spark, tmp_dir)
+    assert HealthModels.load(spark, tmp_dir).forest is None
+    with open(os.path.join(tmp_dir, "sequence_model", "sequence", "part-0.parquet"), "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        HealthModels.load(spark, tmp_dir)
+    assert HealthModels.load(spark, os.path.join(tmp_dir, "missing")).stats is None
 
 
-def test_forest_flags_outlier_and_keeps_typical_rows(spark, gaussian, tmp_dir):
-    model = fit_isolation_forest(gaussian, list(SENSORS), trees=100, seed=42)
-    scored = score_isolation_forest(gaussian, model).toPandas()
-    assert scored["is_anomaly"].iloc[500] and not scored["is_anomaly"].iloc[501]
-    assert (~scored["is_anomaly"].iloc[:10]).sum() >= 8
-    assert 0.02 <= scored["is_anomaly"].iloc[:500].mean() <= 0.08
-    model.save(spark, os.path.join(tmp_dir, "forest"))
-    again = IsolationForestModel.load(spark, os.path.join(tmp_dir, "forest"))
-    rescored = score_isolation_forest(gaussian, again).toPandas()
-    assert np.allclose(scored["raw_score"], rescored["raw_score"], atol=1e-6)
-    assert IsolationForestModel.load(spark, os.path.join(tmp_dir, "missing")) is None
-    untrained = score_isolation_forest(gaussian, None).first()
-    assert (untrained["raw_score"], untrained["is_anomaly"], untrained["label"]) == (0.0, False, 1)
+def test_trees_draw_different_rows_at_any_size(spark):
+    for n in (40, 700, 90_000):
+        rows = spark.range(n).select(F.col("id").cast("double").alias("x"))
+        drawn = draw_samples(rows, n, trees=20, size=64, seed=1).toPandas()
+        assert (drawn.groupby("tree").x.nunique() == min(n, 64)).all() and drawn.tree.nunique() == 20
+        assert not drawn.duplicated().any()
 
 
 def test_sequence_model_threshold_and_roundtrip(spark, tmp_dir):
