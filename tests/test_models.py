@@ -25,7 +25,7 @@ from rigwatch.ml.treeshap import explain, margin
 def readings(spark, n: int):
     """Made-up healthy minutes of a small fleet: steady sensors, a few of them NaN."""
     rng = np.random.default_rng(7)
-    sensors = {s: rng.uniform(0.95, 1.05, n) * level for s, level in zip(SENSORS, (60, 3300, 210, 330, 2800, 4, 20))}
+    sensors = {s: rng.normal(1, 0.02, n) * level for s, level in zip(SENSORS, (60, 3300, 210, 330, 2800, 4, 20))}
     sensors["asic_power_w"][[3, 40]] = sensors["asic_hashrate_th"][[5, 41]] = np.nan
     rows = pd.DataFrame(sensors).astype({"error_count": int})
     start = pd.Timestamp("2026-01-01")
@@ -42,7 +42,13 @@ def test_detector_sees_power_despite_nan_readings(spark, tmp_dir):
     rows.loc[1198, "is_valid"] = False
     scored = evaluate_health(spark.createDataFrame(pd.concat([rows, rows.tail(1)])), models).toPandas()
     assert len(scored) == 1201  # invalid and repeated readings are scored too
-    assert scored[scored.asic_power_w == 9900.0].if_anomaly.all()
+    outlier = scored[scored.asic_power_w == 9900.0]
+    assert len(outlier) == 2 and outlier.is_anomaly.all()
+    assert scored.z_asic_power_w.nunique() > 1000 and scored.z_asic_hashrate_th.nunique() > 1000
+    # One sensor among seven moves a forest's score, but needn't carry it past the cut.
+    typical, odd = np.zeros((1, 7)), np.zeros((1, 7))
+    odd[0, SENSORS.index("asic_power_w")] = 100.0
+    assert models.forest.anomaly_scores(odd) > models.forest.anomaly_scores(typical) + 0.02
     assert scored.if_anomaly.mean() < 0.15
     models.save(spark, tmp_dir)
     again = HealthModels.load(spark, tmp_dir)
