@@ -341,9 +341,11 @@ def quarantine_readings(
     df: DataFrame,
     flagged: Column | None = None,
     layout: SequenceLayout = DEFAULT_LAYOUT,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Replace flagged readings' sensors with the device's last unflagged
     reading (all null when there is none); ``quarantined`` marks them.
+    Columns named in ``keep`` are returned unchanged.
 
     ``flagged`` is the "both detectors agree" condition; by default a reading
     marked invalid. The last good reading may lie any number of rows back, so
@@ -385,26 +387,12 @@ def quarantine_readings(
     return drop_layout(out).select(
         "device_id",
         "timestamp",
+        *keep,
         F.col("_flagged").alias("quarantined"),
         *[F.col(f"_q_{s}").alias(s) for s in SENSORS],
     )
 
 
-# Matches a reading to the logged onsets of its device without duplicating it:
-# Spark plans the EXISTS as an existence join that emits one flag per row.
-_PRE_FAILURE_SQL = """
-SELECT t.*,
-       EXISTS (
-         SELECT 1 FROM {failures} f
-         WHERE f.device_id = t.device_id
-           AND f.onset_at IS NOT NULL
-           AND unix_micros(t.timestamp) >= unix_micros(f.onset_at) - :horizon_us
-           AND t.timestamp < f.onset_at
-       ) AS pre_failure_logged
-FROM {readings} t
-"""
-
-
 def label_pre_failure(
     df: DataFrame, failures: DataFrame, horizon: timedelta = timedelta(days=1)
 ) -> DataFrame:
@@ -412,12 +400,29 @@ def label_pre_failure(
     before a logged onset of the same device (onset - horizon <= time < onset).
 
     Events without an onset match nothing; several matching events still
-    give one row.
+    give one row. Time is cut into periods as long as the horizon. A reading
+    then matches if it comes before the last onset of its own period, or at most
+    one horizon before the first onset of the next. So one short row per device
+    and period is joined, whatever the number of events.
     """
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
-    return df.sparkSession.sql(
-        _PRE_FAILURE_SQL,
-        args={"horizon_us": horizon_us},
-        readings=df,
-        failures=failures.select("device_id", "onset_at"),
+    length = F.lit(int(horizon.total_seconds() * 1_000_000))
+
+    def period(us: Column) -> Column:
+        return us - F.pmod(us, length)
+
+    onset = F.unix_micros("onset_at")
+    logged = failures.where(F.col("device_id").isNotNull() & F.col("onset_at").isNotNull())
+    none = F.lit(None).cast("long")
+    own = F.struct(period(onset).alias("period"), onset.alias("before"), none.alias("since"))
+    earlier = F.struct(
+        (period(onset) - length).alias("period"), none.alias("before"), (onset - length).alias("since")
+    )
+    spans = (
+        logged.select(F.col("device_id").alias("_failed"), F.explode(F.array(own, earlier)).alias("s"))
+        .groupBy("_failed", F.col("s.period").alias("_period"))
+        .agg(F.max("s.before").alias("_before"), F.min("s.since").alias("_since"))
     )
+    time = F.unix_micros("timestamp")
+    same = (F.col("device_id") == F.col("_failed")) & (period(time) == F.col("_period"))
+    ahead = F.coalesce(time < F.col("_before"), F.lit(False)) | F.coalesce(time >= F.col("_since"), F.lit(False))
+    return join_small(df, spans, same).select(*[F.col(c) for c in df.columns], ahead.alias("pre_failure_logged"))

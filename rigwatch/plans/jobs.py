@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.operators import control, diagnostics, model_inputs, reports, validation
+from rigwatch.operators import control, diagnostics, model_inputs, profit, reports, validation
 from rigwatch.plans import batch
 from rigwatch.session import use_utc, work_dir
 from rigwatch.sources import tables
@@ -205,6 +205,10 @@ def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_records(reports.latest_device_status(_report_rows(spark, data_dir)), key="device_id")
 
 
+def daily_gross_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.daily_gross_profit(_validated(spark, data_dir))
+
+
 def hardware_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.hardware_specs(tables.read_hardware_models(spark, data_dir))
 
@@ -248,6 +252,15 @@ def cap_overclocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.cap_overclocks(_proposals(spark, data_dir), tables.read_miners(spark, data_dir))
 
 
+def gate_operator_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed commands after rate limit, safety gate, overclock cap and emergency shutdown."""
+    return control.gate_commands(
+        _proposals(spark, data_dir),
+        tables.read_miners(spark, data_dir),
+        tables.read_hardware_models(spark, data_dir),
+    )
+
+
 # Diagnostics --------------------------------------------------------------
 
 

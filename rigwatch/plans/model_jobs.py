@@ -23,7 +23,7 @@ from rigwatch.ml.health_models import (
 )
 from rigwatch.ml.isolation_forest import score_isolation_forest as score_forest
 from rigwatch.ml.sequence_model import score_sequences as score_windows
-from rigwatch.operators import control
+from rigwatch.operators import control, diagnostics
 from rigwatch.operators.model_inputs import label_expr
 from rigwatch.plans.batch import validated_telemetry
 from rigwatch.plans.jobs import scratch_dir
@@ -230,6 +230,24 @@ def score_saved_models(spark: SparkSession, data_dir: str, path: str | None = No
     )
 
 
+def quarantine_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings for the control rules: where both detectors flag one, the device's
+    last good sensor values take its place.
+
+    Scored readings are stored first, so models run once. The originals of
+    replaced readings go to a table of their own, ``quarantined``, beside them.
+    """
+    folder = scratch_dir(spark, "quarantine")
+    readings = _validated(spark, data_dir)
+    flags = [F.col("if_anomaly").alias("forest_anomaly"), F.col("is_anomaly").alias("sequence_anomaly")]
+    scored = evaluate_bundle(readings, trained_models(spark, data_dir)).select(*readings.columns, *flags)
+    scored.write.parquet(os.path.join(folder, "scored"))
+    scored = spark.read.parquet(os.path.join(folder, "scored"))
+    both = F.col("forest_anomaly") & F.col("sequence_anomaly")
+    scored.where(both).write.parquet(os.path.join(folder, "quarantined"))
+    return diagnostics.quarantine_readings(scored, both, keep=("forest_anomaly", "sequence_anomaly"))
+
+
 def health_driven_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health scored with the normal class excluded feeds the control rules
     (ready) for every scored reading, rate-limited per device."""

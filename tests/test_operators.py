@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigwatch.config import FleetSettings
-from rigwatch.operators import control, diagnostics, features, health, model_inputs, reports
+from rigwatch.operators import control, diagnostics, features, health, model_inputs, profit, reports
 from rigwatch.operators.kpi import compute_kpis
+from rigwatch.operators.ratelimit import rate_limit
 from rigwatch.operators.sequence import SequenceLayout
 from rigwatch.operators.validation import check_physical_bounds, flag_invalid, validation_report
 from rigwatch.plans.batch import feature_frame
@@ -262,11 +264,13 @@ def test_safety_step_clip_in_doubles(spark):
         (4, "m", T0, "Overclock", 1.3, "op", 60.0, 340.0),
         (5, "m", T0, "overclock", None, "op", 60.0, 340.0),
         (6, "m", T0, "noop", 1.0, "op", 60.0, None),
+        (7, "m", T0, "overclock", 0.8, "op", 60.0, 340.0),
     ]
     out = {r["proposal_id"]: r for r in control.apply_safety(spark.createDataFrame(rows, PROPOSALS)).collect()}
     assert (out[1]["clock_multiplier"], out[1]["reason"]) == (1.05, "clock_step_limited")
     assert (out[2]["clock_multiplier"], out[2]["reason"]) == (0.95, "clock_step_limited")
     assert (out[3]["action_type"], out[3]["clock_multiplier"]) == ("underclock", 0.95)
+    assert (out[7]["action_type"], out[7]["clock_multiplier"]) == ("underclock", 0.95)
     assert out[4]["reason"] == "op" and not out[4]["safety_override"]
     assert out[5]["reason"] == "op" and out[6]["reason"] == "op"
 
@@ -400,3 +404,95 @@ def test_reports_on_tiny_fleet(spark):
     assert advice["a"] == "thermal_throttle"
     none_at_risk = reports.fleet_snapshot(compute_kpis(feature_frame(frame(spark, rows[2:])))).first()
     assert none_at_risk["at_risk"] == []
+
+
+def test_rate_limit_of_split_devices_equals_one_walk(spark):
+    rng = random.Random(5)
+    rows, second = [], 0
+    for i in range(3000):
+        second += rng.choice([0, 1, 7, 60, 299, 300]) if i % 500 else 9000
+        rows.append(state(i, second, device=("a", "b", None)[i % 3]))
+    rows += [state(5000 + i, 100 * i, device="small") for i in range(9)]
+    rows += [(6000, "a", None, 60.0, 340.0, 0.9), (6001, "a", None, 60.0, 340.0, 0.9)]
+    last, want = {}, {}
+    for r in sorted(rows, key=lambda r: (r[2] or dt.datetime.min, r[0])):
+        time = r[2] or dt.datetime.min
+        want[r[0]] = r[1] not in last or time - last[r[1]] >= dt.timedelta(seconds=300)
+        if want[r[0]]:
+            last[r[1]] = time
+    df = spark.createDataFrame(rows, STATES)
+    for split_rows in (100, 1_000_000):
+        out = rate_limit(df, order_col="state_id", split_rows=split_rows)
+        assert {r["state_id"]: r["accepted"] for r in out.collect()} == want
+        assert out.columns == [*df.columns, "accepted"]
+
+
+def test_pre_failure_label_at_the_edges_of_the_horizon(spark):
+    rng = random.Random(3)
+    onsets = [("m", T0 + dt.timedelta(hours=h)) for h in (24, 48, 55, 60, 150)]
+    hours = [h + d / 3600 for h in range(0, 170, 3) for d in (-1, 0, 1)] + [rng.uniform(0, 170) for _ in range(50)]
+    times = [T0 + dt.timedelta(seconds=round(3600 * h)) for h in hours]
+    rows = [reading(0, device_id=d, timestamp=t) for t in times for d in ("m", "other", None)]
+    failures = spark.createDataFrame([*onsets, *onsets, (None, T0)], "device_id string, onset_at timestamp")
+    out = diagnostics.label_pre_failure(frame(spark, rows), failures).collect()
+    assert len(out) == len(rows)
+    day = dt.timedelta(days=1)
+    for r in out:
+        want = r["device_id"] == "m" and any(o - day <= r["timestamp"] < o for _, o in onsets)
+        assert r["pre_failure_logged"] == want
+
+
+def test_commands_pass_the_whole_gate(spark):
+    miners = spark.createDataFrame(
+        [(f"m{i}", "k" if i < 9 else "none", "normal") for i in range(10)],
+        "device_id string, model_key string, operating_mode string",
+    )
+    models = spark.createDataFrame([("k", 400.0)], "model_key string, nominal_voltage_mv double")
+    later = T0 + dt.timedelta(seconds=60)
+    rows = [
+        (1, "m1", T0, " Overclock ", 1.3, "op", 60.0, 400.0),
+        (2, "m1", later, "overclock", 1.02, "op", 60.0, 400.0),
+        (3, "m2", T0, "overclock", 1.02, "op", 60.0, float("nan")),
+        (4, "m3", T0, "overclock", 1.02, "op", 60.0, 400.0),
+        (5, "m4", T0, "overclock", 1.02, "op", 60.0, 340.0),
+        (6, "m9", T0, "noop", 1.0, "op", None, 340.0),
+        (7, "m1", later, "noop", 1.0, "op", 95.0, 400.0),
+        (8, "m5", T0, "overclock", 1.02, "op", 78.0, 400.0),
+    ]
+    out = control.gate_commands(spark.createDataFrame(rows, PROPOSALS), miners, models)
+    got = {r[0]: tuple(r[3:]) for r in out.collect()}
+    assert out.columns == ["proposal_id", *control.DECISION_COLUMNS[1:]]
+    # Two of ten devices may overclock: m1 and m2.
+    assert got == {
+        1: ("overclock", 1.05, "clock_step_limited", True),
+        2: ("noop", 1.0, "rate_limited", False),
+        3: ("overclock", 1.02, "op", False),
+        4: ("noop", 1.0, "overclock_cap", True),
+        5: ("underclock", 0.9, "voltage_protection", True),
+        6: ("noop", 1.0, "op", False),
+        7: ("shutdown", 0.0, "emergency_shutdown", True),
+        8: ("underclock", 0.8, "temp_throttle", True),
+    }
+
+
+def test_daily_profit_by_hand(spark):
+    half = dt.timedelta(seconds=30)
+    rows = [
+        reading(0, device_id="a", asic_power_w=2000.0),
+        reading(0, device_id="a", asic_power_w=4000.0, timestamp=T0 + half),
+        reading(0, device_id="b", asic_power_w=1000.0, is_valid=False),
+        reading(1, device_id="a", asic_power_w=0.0),
+        reading(1, device_id="b", hashprice_ph_day=0.0),
+        reading(1, device_id="b", asic_power_w=float("nan")),
+        reading(1, device_id=None),
+        reading(1440, device_id="b", energy_price_kwh=-0.01, asic_power_w=1000.0),
+    ]
+    out = {(str(r["date"]), r["device_id"]): r for r in profit.daily_gross_profit(frame(spark, rows)).collect()}
+    assert {k: r["minutes"] for k, r in out.items()} == {
+        ("2024-01-01", "a"): 2, ("2024-01-01", "b"): 1, ("2024-01-02", "b"): 1}
+    a, late = out["2024-01-01", "a"], out["2024-01-02", "b"]
+    # 3000 W and three quarters of 50 kW for a minute; two minutes of 200 TH/s at 50 $/PH/day.
+    assert math.isclose(a["energy_kwh"], (3060 + 37500) / 60000)
+    assert math.isclose(a["revenue_usd"], 2 * 0.05 * 200 / 1440)
+    assert math.isclose(a["gross_profit_usd"], a["revenue_usd"] - 0.04 * a["energy_kwh"])
+    assert math.isclose(late["energy_cost_usd"], -0.01 * (1020 + 50000) / 60000)
