@@ -17,6 +17,9 @@ from rigwatch.llm import exact_duplicates, mixing, near_duplicates, packing, qua
 from rigwatch.llm.checkpoints import stored
 from rigwatch.llm.queries import documents, tokenizer_path
 
+#: Texts with this share of their shingles in common are versions of one text.
+SIMILARITY_PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
@@ -30,7 +33,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of similar texts."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, percent=SIMILARITY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

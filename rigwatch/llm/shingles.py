@@ -9,7 +9,7 @@ import numpy as np
 #: Words of a shingle.
 WIDTH = 5
 #: Bands and hash values in each. Texts with 85 % of their shingles in common
-#: share no band once in 10^8 times.
+#: share no band once in 10^8 times, those with 80 % three times in 10^6.
 BANDS, ROWS = 32, 5
 
 _random = np.random.Generator(np.random.PCG64(20240607))
