@@ -30,14 +30,19 @@ _HINTS = {"assign": PATTERNS["assign"][0], "access": r"AKIA[A-Z0-9]{12}", "hex":
 
 WINDOW = 20
 #: Bits per character that a window must reach, for strings of hexadecimal
-#: digits and for others.
-HEX_BITS, OTHER_BITS = 3.0, 3.8
+#: digits, for others without both cases of letters, and for the rest. The fewer
+#: characters a class has, the more of them repeat in a random window.
+HEX_BITS, ONE_CASE_BITS, OTHER_BITS = 3.0, 3.5, 3.8
 _CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Part of a path: a word in one case or capitalised, a number, or a word with a
+#: number after it. Random strings mix cases and digits.
+_PART = r"([A-Z]?[a-z]{1,12}|[A-Z]{1,12})?[0-9]{0,12}"
 #: Strings that are no secrets: without digits or without letters, placeholders,
 #: alphabets, UUIDs, and paths of words.
 ALLOWED = (
-    r"^[^0-9]*$|^[^A-Za-z]*$|(?i)example|placeholder|your[_-]|xxxx|0123456789|abcdefgh"
-    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?[a-z0-9]{1,12}([/_-][a-z0-9]{0,12})+$"
+    r"^[^0-9]*$|^[^A-Za-z]*$|(?i:example|placeholder|your[_-]|xxxx|0123456789|abcdefgh"
+    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$)"
+    rf"|^/?{_PART}([/_-]{_PART})+$"
 )
 
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
@@ -98,7 +103,9 @@ def is_random(candidate: Column) -> Column:
         lowest = F.aggregate(steps, both, slide, lambda acc: acc["lowest"])
         bits = F.lit(math.log2(WINDOW)) - lowest / WINDOW
         only_hex = ~F.exists(chars, lambda c: ~c.rlike("[0-9a-fA-F]"))
-        return bits >= F.when(only_hex, F.lit(HEX_BITS)).otherwise(F.lit(OTHER_BITS))
+        one_case = ~candidate.rlike("[a-z]") | ~candidate.rlike("[A-Z]")
+        limit = F.when(only_hex, F.lit(HEX_BITS)).when(one_case, F.lit(ONE_CASE_BITS))
+        return bits >= limit.otherwise(F.lit(OTHER_BITS))
 
     return ~candidate.rlike(ALLOWED) & let(F.split(candidate, ""), judge)
 
