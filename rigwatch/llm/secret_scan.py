@@ -79,29 +79,41 @@ def is_random(candidate: Column) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def count(chars: Column, first: Column, width: int, char: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, F.lit(width)), lambda c: c == char))
-
-    def judge(chars: Column) -> Column:
+    def lowest(chars: Column, symbols: Column) -> Column:
         # The entropy of a window is log2(width) - sum(n * log2(n)) / width over
         # its characters' counts n, so the lowest sum decides.
-        first = F.aggregate(
-            F.slice(chars, 1, WINDOW),
-            F.lit(0.0),
-            lambda total, c: total + F.log2(count(chars, F.lit(1), WINDOW, c).cast("double")),
-        )
+        def state(counts: Column, total: Column, least: Column) -> Column:
+            return F.struct(counts.alias("counts"), total.alias("total"), least.alias("lowest"))
+
+        window = F.slice(chars, 1, WINDOW)
+        first = F.transform(symbols, lambda s: F.size(F.filter(window, lambda c: c == s)))
+
+        def begin(counts: Column) -> Column:
+            total = F.aggregate(counts, F.lit(0.0), lambda sum_, n: sum_ + weight(n))
+            return let(total, lambda t: state(counts, t, t))
+
+        def slide(acc: Column, step: Column) -> Column:
+            # Places of the two characters in the counts.
+            leaves, enters = step["leaves"], step["enters"]
+            less, more = F.element_at(acc["counts"], leaves), F.element_at(acc["counts"], enters)
+            change = weight(less - 1) - weight(less) + weight(more + 1) - weight(more)
+            total = acc["total"] + F.when(leaves == enters, F.lit(0.0)).otherwise(change)
+            counts = F.transform(
+                acc["counts"], lambda n, k: n - (k + 1 == leaves).cast("int") + (k + 1 == enters).cast("int")
+            )
+            return let(total, lambda t: state(counts, t, F.least(acc["lowest"], t)))
+
+        def steps(places: Column) -> Column:
+            entering = F.slice(places, F.lit(WINDOW + 1), F.size(places))
+            leaving = F.slice(places, F.lit(1), F.size(places) - WINDOW)
+            return F.arrays_zip(leaving.alias("leaves"), entering.alias("enters"))
+
+        places = F.transform(chars, lambda c: F.array_position(symbols, c).cast("int"))
+        return F.aggregate(let(places, steps), let(first, begin), slide, lambda acc: acc["lowest"])
 
-        def slide(acc: Column, i: Column) -> Column:
-            leaves = count(chars, i, WINDOW, F.element_at(chars, i))
-            enters = count(chars, i + 1, WINDOW - 1, F.element_at(chars, i + WINDOW))
-            change = weight(leaves - 1) - weight(leaves) + weight(enters + 1) - weight(enters)
-            total = acc["total"] + change
-            return F.struct(total.alias("total"), F.least(acc["lowest"], total).alias("lowest"))
-
-        steps = F.slice(F.sequence(F.lit(0), F.size(chars) - WINDOW), 2, F.size(chars))
-        both = let(first, lambda total: F.struct(total.alias("total"), total.alias("lowest")))
-        lowest = F.aggregate(steps, both, slide, lambda acc: acc["lowest"])
-        bits = F.lit(math.log2(WINDOW)) - lowest / WINDOW
+    def judge(chars: Column) -> Column:
+        total = let(F.array_distinct(chars), lambda symbols: lowest(chars, symbols))
+        bits = F.lit(math.log2(WINDOW)) - total / WINDOW
         only_hex = ~F.exists(chars, lambda c: ~c.rlike("[0-9a-fA-F]"))
         one_case = ~candidate.rlike("[a-z]") | ~candidate.rlike("[A-Z]")
         limit = F.when(only_hex, F.lit(HEX_BITS)).when(one_case, F.lit(ONE_CASE_BITS))
