@@ -30,7 +30,7 @@ SIMILARITY_PERCENT = 85
 BLOCK = 500
 #: Shared shingles that are counted at a time.
 _COLUMNS = 4096
-#: Classes whose keys are sent to every executor, at 16 bytes each.
+#: Classes whose keys are sent to every executor, at some 100 bytes each.
 MOST_BROADCAST_CLASSES = 1_000_000
 
 
@@ -243,9 +243,13 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that stay: of each group, the one with the smallest id.
 
-    Rows that repeat an id are one document. Rows without an id all stay.
+    Rows that repeat an id and text are one document; different texts that share an
+    id are documents of their own. Rows without an id all stay.
     """
-    kept = find_near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    kept = kept.where(F.col("kept")).select(F.col(id_col).alias("_id")).distinct()
-    stay = docs.join(kept, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
+    digest = F.unhex(F.substring(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256), 1, 32))
+    key = F.struct(F.col(id_col).alias("id"), digest.alias("text"))
+    rows = docs.withColumn("_key", F.when(F.col(id_col).isNotNull(), key))
+    kept = find_near_duplicates(rows, id_col="_key", text_col=text_col, **options)
+    kept = kept.where("kept").select(F.col("_key").alias("_kept")).distinct()
+    stay = rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
     return stay.unionByName(docs.where(F.col(id_col).isNull()))
