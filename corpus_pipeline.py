@@ -42,10 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each document piece in sequences of 2048 tokens, with a checksum
-    of its token ids."""
+    """Token ids of each document piece with their place in sequences of 2048 tokens
+    and a checksum."""
     pieces = packing.token_pieces(docs, tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece"])
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), ["doc_id", "piece"])
 
 
 STAGES = [
