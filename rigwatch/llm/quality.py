@@ -20,7 +20,7 @@ WINDOW = 8
 MOST_REPEATED = 0.3
 #: Symbols like # or | per word.
 MOST_SYMBOLS = 0.1
-#: Share of lines that equal an earlier one.
+#: Share of the lines with a word that equal an earlier one.
 MOST_DUPLICATE_LINES = 0.5
 #: Share of words that equal the word before.
 MOST_STUTTER = 0.2
@@ -35,10 +35,14 @@ def words_of(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.split(trimmed, GAP)).otherwise(F.array().cast("array<string>"))
 
 
-def duplicate_lines(text: Column) -> Column:
-    """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
-    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+def lines_of(text: Column) -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
+
+
+def repeats_in(lines: Column) -> Column:
+    """Lines that equal an earlier one."""
+    return F.size(lines) - F.size(F.array_distinct(lines))
 
 
 def repeated_words(words: Column) -> Column:
@@ -93,12 +97,13 @@ def stutters(words: Column) -> Column:
 def rules(text: Column, words: Column) -> dict[str, Column]:
     """Conditions under which a document is rejected."""
     n = F.size(words)
-    lines = F.size(F.split(text, "\n"))
     return {
         "few_words": n < LEAST_WORDS,
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) > MOST_SYMBOLS * n,
         "stutter": stutters(words) > MOST_STUTTER * n,
-        "duplicate_lines": duplicate_lines(text) > MOST_DUPLICATE_LINES * lines,
+        "duplicate_lines": let(
+            lines_of(text), lambda lines: repeats_in(lines) > MOST_DUPLICATE_LINES * F.size(lines)
+        ),
         "repeated_words": 100 * repeated_words(words).cast("long") > round(100 * MOST_REPEATED) * n,
     }
 
@@ -152,7 +157,7 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        duplicate_lines(text).cast("long").alias("n_dup_lines"),
+        let(lines_of(text), repeats_in).cast("long").alias("n_dup_lines"),
         repeated_words(words).cast("long").alias("n_repeat_words"),
         verdict(other).alias("_kept"),
     )
