@@ -25,11 +25,14 @@ from rigwatch.llm.checkpoints import stored
 from rigwatch.llm.suffix_array import common_prefixes, suffix_array
 
 WIDTH = 100
+#: What tells documents apart: the id, and a hash of the text for ids that repeat.
+KEY = ["id", "version"]
 #: Bytes that one suffix array covers, about.
 SHARE_BYTES = 1_000_000
 #: Stretches of one anchor that a suffix array takes; with more, windows are digested.
 MOST_STRETCHES = 20_000
-#: Documents whose ids are sent to every executor, at 8 bytes each.
+#: Documents whose ids are sent to every executor, at 16 bytes each with
+#: a hash of the text.
 MOST_BROADCAST_IDS = 1_000_000
 
 
@@ -38,12 +41,12 @@ def _digest(text: bytes) -> int:
 
 
 def find_stretches(rows: DataFrame, width: int) -> DataFrame:
-    """``anchor``, ``digest``, ``id``, ``start`` and ``windows`` of every stretch."""
+    """``anchor``, ``digest``, ``id``, ``version``, ``start`` and ``windows`` of every stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, parts, digests = [], [], []
-            for i, text in enumerate(batch.column(1)):
+            for i, text in enumerate(batch.column(2)):
                 data = text.as_py() or b""
                 if len(data) >= width:
                     found = stretches(np.frombuffer(data, dtype=np.uint8), width)
@@ -53,24 +56,25 @@ def find_stretches(rows: DataFrame, width: int) -> DataFrame:
                     parts.append(found)
             if parts:
                 anchors, starts, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
-                ids = batch.column(0).take(pa.array(np.concatenate(owners)))
-                columns = [pa.array(anchors), pa.array(digests, pa.int64()), ids]
+                owner = pa.array(np.concatenate(owners))
+                columns = [pa.array(anchors), pa.array(digests, pa.int64())]
+                columns += [batch.column(0).take(owner), batch.column(1).take(owner)]
                 columns += [pa.array(starts.astype(np.int64)), pa.array(counts.astype(np.int32))]
-                yield pa.record_batch(columns, ["anchor", "digest", "id", "start", "windows"])
+                yield pa.record_batch(columns, ["anchor", "digest", "id", "version", "start", "windows"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"anchor long, digest long, id {kind}, start long, windows int")
+    return rows.mapInArrow(run, f"anchor long, digest long, id {kind}, version long, start long, windows int")
 
 
 def texts_of(rows: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
     """Adds the ``text`` of each stretch to ``firsts``."""
-    ids = firsts.select("id").distinct()
+    ids = firsts.select(*KEY).distinct()
     if ids.count() <= MOST_BROADCAST_IDS:
         # Short ids fit on every executor; then only texts that are needed move.
-        rows = rows.join(F.broadcast(ids), "id", "left_semi")
-    wanted = firsts.groupBy("id").agg(F.collect_list(F.struct(*[c for c in firsts.columns if c != "id"])).alias("of"))
-    joined = rows.join(wanted, "id").select("id", "text", F.explode("of").alias("of")).select("id", "of.*", "text")
-    # Rows that share an id may have other texts; those have no such stretch.
+        rows = rows.join(F.broadcast(ids), KEY, "left_semi")
+    places = F.struct(*[c for c in firsts.columns if c not in KEY])
+    wanted = firsts.groupBy(*KEY).agg(F.collect_list(places).alias("of"))
+    joined = rows.join(wanted, KEY).select(*KEY, "text", F.explode("of").alias("of")).select(*KEY, "of.*", "text")
     part = F.substring("text", (F.col("start") + 1).cast("int"), F.col("windows") + (width - 1))
     return joined.withColumn("text", part).where(F.octet_length("text") == F.col("windows") + (width - 1))
 
@@ -91,12 +95,12 @@ def repeated_windows(text: np.ndarray, begins: np.ndarray, windows: np.ndarray,
 
 
 def shared_inside(texts: DataFrame, width: int) -> DataFrame:
-    """Repeated bytes in stretches of one anchor: ``id``, ``start`` and ``end``."""
+    """Repeated bytes in stretches of one anchor: ``id``, ``version``, ``start`` and ``end``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 + size // SHARE_BYTES
     dealt = texts.withColumn("share", F.pmod(F.xxhash64("anchor"), F.lit(shares)))
-    dealt = dealt.select("share", "id", "start", "windows", "text")
-    dealt = dealt.repartition(int(min(shares, 100_000)), "share").sortWithinPartitions("share", "id", "start")
+    dealt = dealt.select("share", *KEY, "start", "windows", "text")
+    dealt = dealt.repartition(int(min(shares, 100_000)), "share").sortWithinPartitions("share", *KEY, "start")
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
         data = np.frombuffer(b"".join(rows["text"].to_pylist()), dtype=np.uint8)
@@ -107,8 +111,9 @@ def shared_inside(texts: DataFrame, width: int) -> DataFrame:
         owner = np.searchsorted(begins, found[heads], side="right") - 1
         first = found[heads] - begins[owner] + starts[owner]
         length = np.diff(np.append(heads, len(found))) + (width - 1)
-        columns = [rows["id"].take(pa.array(owner)).combine_chunks(), pa.array(first), pa.array(first + length)]
-        return pa.RecordBatch.from_arrays(columns, ["id", "start", "end"])
+        columns = [rows[c].take(pa.array(owner)).combine_chunks() for c in KEY]
+        columns += [pa.array(first), pa.array(first + length)]
+        return pa.RecordBatch.from_arrays(columns, [*KEY, "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -125,33 +130,33 @@ def shared_inside(texts: DataFrame, width: int) -> DataFrame:
             yield solve(pa.Table.from_batches(held))
 
     kind = texts.schema["id"].dataType.simpleString()
-    return dealt.mapInArrow(run, f"id {kind}, start long, end long")
+    return dealt.mapInArrow(run, f"id {kind}, version long, start long, end long")
 
 
 def shared_by_digest(texts: DataFrame, width: int) -> DataFrame:
     """As ``shared_inside``, for anchors with any number of stretches."""
     place = F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("place")
     window = F.unhex(F.sha2(F.substring("text", F.col("place") + 1, F.lit(width)), 256))
-    at = F.struct("id", (F.col("start") + F.col("place")).alias("at")).alias("at")
+    at = F.struct(*KEY, (F.col("start") + F.col("place")).alias("at")).alias("at")
     windows = texts.select("*", place).select(at, window.alias("window"))
     firsts = windows.groupBy(F.col("window").alias("same")).agg(F.min("at").alias("first"))
     later = windows.join(firsts, F.col("window") == F.col("same")).where("at > first")
-    return later.select("at.id", F.col("at.at").alias("start"), (F.col("at.at") + width).alias("end"))
+    return later.select("at.id", "at.version", F.col("at.at").alias("start"), (F.col("at.at") + width).alias("end"))
 
 
 def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
-    """``id``, ``start`` and ``end`` of repeated bytes; spans may overlap."""
+    """``id``, ``version``, ``start`` and ``end`` of repeated bytes; spans may overlap."""
     found = find_stretches(rows, width)
     again = found.groupBy(F.col("anchor").alias("shared")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = stored(found.join(again.select("shared"), F.col("anchor") == F.col("shared"), "left_semi"))
-    at = F.struct("id", "start")
+    at = F.struct(*KEY, "start")
     classes = stored(repeated.groupBy("anchor", "digest", "windows").agg(F.min(at).alias("first")))
     keys = ["anchor", "digest", "windows"]
     copies = repeated.join(classes, keys).where(at > F.col("first"))
-    copies = copies.select("id", "start", (F.col("start") + F.col("windows") + (width - 1)).alias("end"))
+    copies = copies.select(*KEY, "start", (F.col("start") + F.col("windows") + (width - 1)).alias("end"))
     kinds = classes.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("kinds"))
     firsts = classes.join(kinds, F.col("anchor") == F.col("of"))
-    firsts = firsts.select("anchor", "first.id", "first.start", "windows", "kinds")
+    firsts = firsts.select("anchor", "first.id", "first.version", "first.start", "windows", "kinds")
     texts = stored(texts_of(rows, firsts.where("kinds > 1"), width))
     few = shared_inside(texts.where(F.col("kinds") <= MOST_STRETCHES), width)
     many = shared_by_digest(texts.where(F.col("kinds") > MOST_STRETCHES), width)
@@ -168,13 +173,14 @@ def remove_repeats(
 
     One row per input row: ``id_col``, ``n_bytes`` of the UTF-8 text, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept``, the bytes that stay. A null text is
-    empty. Rows that repeat an id and text count as one document. Rows without an
-    id have no place in the order: they keep their text, and others keep theirs.
+    empty. Rows that repeat an id and text count as one document; different texts
+    that share an id are documents of their own, in a fixed order. Rows without an id have no place in the order: they keep their text, and others keep theirs.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    text = F.col(text_col).cast("binary")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     spans = repeated_spans(rows.where("id is not null"), width)
-    by_id = spans.groupBy(F.col("id").alias("of")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = rows.join(by_id, F.col("id") == F.col("of"), "left").select("id", "text", "spans")
+    by_text = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    joined = rows.join(by_text, KEY, "left").select("id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
