@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.llm import (
+    alignment,
     exact_duplicates,
+    fill_in_middle,
+    fingerprints,
     license_scan,
     mixing,
     near_duplicates,
@@ -102,3 +105,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that repeat earlier text, and a digest of the rest."""
     rows = repeated_text.remove_repeats(documents(spark, data_dir))
     return rows.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and its group of documents with similar ones."""
+    rows = fingerprints.find_similar(documents(spark, data_dir))
+    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
+    return rows.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged for filling in the middle, with digests of the
+    new text and of the text rebuilt from it."""
+    again = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return fill_in_middle.rearrange(documents(spark, data_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(again, 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in each document, and how common the matches are."""
+    files = tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
+    rows = alignment.align(documents(spark, data_dir), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.count_pairs(rows.withColumn("groups_sha256", digest).drop("groups"), *files)
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -28,7 +28,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 #: A-Z to a-z, and all ASCII white space to the space.
-_PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+PLAIN_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _SLICE = 1 << 18
 
 
@@ -45,7 +45,7 @@ def _powers(base: int, n: int, known: dict[int, np.ndarray]) -> np.ndarray:
     return known[base][:n]
 
 
-def _slices(text: bytes) -> Iterator[bytes]:
+def text_parts(text: bytes) -> Iterator[bytes]:
     """The text in parts that end at a space, so that a long one needs no more memory."""
     start = 0
     while len(text) - start > _SLICE:
@@ -65,7 +65,7 @@ def word_hashes(text: bytes, known: dict[int, np.ndarray]) -> np.ndarray:
     text as a difference, so no word is handled on its own.
     """
     out = []
-    for part in _slices(text.translate(_PLAIN)):
+    for part in text_parts(text.translate(PLAIN_BYTES)):
         data = np.frombuffer(part, dtype=np.uint8)
         edges = np.flatnonzero(np.diff(data != 32, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]

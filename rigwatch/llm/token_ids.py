@@ -56,16 +56,17 @@ class PieceEncoder:
 
     ``definition`` is the text of a tokenizer's JSON file. The ids equal those
     of the ``tokenizers`` library without added special tokens; special strings
-    inside a text are encoded as the library does by default.
+    inside a text are encoded as the library does by default, or as plain text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
         spec["truncation"] = spec["padding"] = None
         self.library = Tokenizer.from_str(json.dumps(spec))
-        self.special = [t["content"] for t in spec.get("added_tokens") or []]
+        self.library.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t["content"] for t in spec.get("added_tokens") or []]
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
             spec.get("normalizer") is None
