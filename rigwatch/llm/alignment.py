@@ -22,6 +22,8 @@ from rigwatch.llm.token_ids import CACHED_PIECES, PieceEncoder, byte_letters, te
 
 #: Every worker knows the counts of pairs that hold at least one in so many links.
 FREQUENT_ONE_IN = 100_000
+#: Characters of text that a task aligns at a time; each takes some 200 bytes.
+_CHARACTERS = 500_000
 #: Distinct pairs that a task counts before it passes them on.
 _TASK_PAIRS = 1_000_000
 #: A pair is one number: the first side's id times this, plus the second side's.
@@ -175,7 +177,7 @@ def align(docs: DataFrame, first: str, second: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(1).to_pylist()):
+            for start, texts in text_slices(batch.column(1).to_pylist(), _CHARACTERS):
                 columns = aligned(texts, tokenizer_pair(shared.value))
                 yield pa.record_batch([batch.column(0).slice(start, len(texts)), *columns], ["id", *_COLUMNS])
 
