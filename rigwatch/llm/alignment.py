@@ -49,21 +49,31 @@ class SpacedPieces:
         ]
         self.by_word = not any(_SPACE in name.lstrip(_SPACE) for name in names)
         self.words: dict[str, bytes] = {}
+        self.altered: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian numbers; none where they don't spell it out."""
         cut = {i: t.split(" ") for i, t in enumerate(texts) if self.by_word}
         cut = {i: words for i, words in cut.items() if all(words)}
         if len(self.words) > CACHED_PIECES:
-            self.words = {}
+            self.words, self.altered = {}, set()
         new = list({w for words in cut.values() for w in words if w not in self.words})
-        self.words.update(zip(new, self._direct(new), strict=True))
+        for word, ids in zip(new, self.library.encode(new, num_threads=1), strict=True):
+            self.words[word] = np.array(ids, dtype="<u4").tobytes()
+            if not self._spells(ids, word):
+                self.altered.add(word)
+        out = [b""] * len(texts)
+        for i, words in cut.items():
+            if self.altered.isdisjoint(words):
+                out[i] = b"".join(map(self.words.__getitem__, words))
         whole = [i for i in range(len(texts)) if i not in cut]
-        out = {i: b"".join(map(self.words.__getitem__, words)) for i, words in cut.items()}
-        out.update(zip(whole, self._direct([texts[i] for i in whole]), strict=True))
-        return [out[i] for i in range(len(texts))]
+        for i, ids in zip(whole, self.library.encode([texts[i] for i in whole], num_threads=1), strict=True):
+            if self._spells(ids, texts[i]):
+                out[i] = np.array(ids, dtype="<u4").tobytes()
+        return out
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, dtype="<u4").tobytes() for ids in self.library.encode(texts, num_threads=1)]
+    def _spells(self, ids: list[int], text: str) -> bool:
+        return b"".join(map(self.token_bytes.__getitem__, ids)) == b" " + text.encode()
 
 
 class Pair:
@@ -84,20 +94,19 @@ class Pair:
         # Of several tokens with the same bytes, written-out ones come after single bytes.
         partner = {token: i for i, token in enumerate(self.bytes_b)}
         self.same = np.array([partner.get(token, -1) for token in self.bytes_a])
-        self.names = np.array([f"{a}|{b}" for a, b in enumerate(self.same)], dtype=object)
+        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
+        #: Each id as text before a comma, a bar and a semicolon.
+        self.digits = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], dtype=object)
 
     def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Token ids of each text on both sides; none where they don't spell out the text."""
         spaced = [" " + t for t in texts]
         sides = self.first.encode(spaced), self.second.encode(texts)
         found = [[np.frombuffer(ids, dtype="<u4").astype(np.int64) for ids in side] for side in sides]
-        for i, text in enumerate(spaced):
-            want = text.encode()
-            spelled = (
-                b"".join(map(names.__getitem__, side[i].tolist()))
-                for names, side in zip((self.bytes_a, self.bytes_b), found, strict=True)
-            )
-            if not texts[i] or any(s != want for s in spelled):
+        for i, (a, b) in enumerate(zip(*found, strict=True)):
+            # Cut at its pieces, the first side works on plain bytes and alters nothing.
+            altered = not self.first.by_piece and b"".join(map(self.bytes_a.__getitem__, a)) != spaced[i].encode()
+            if not texts[i] or not len(b) or altered:
                 found[0][i] = found[1][i] = np.zeros(0, dtype=np.int64)
         return found[0], found[1]
 
@@ -122,23 +131,26 @@ def aligned(texts: list[str], pair: Pair) -> list[pa.Array]:
     n_a, n_b = (np.array([len(ids) for ids in side]) for side in (ids_a, ids_b))
     a, b = np.concatenate(ids_a), np.concatenate(ids_b)
     ends_a, ends_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
-    ends = np.union1d(ends_a, ends_b)
+    cuts_a, cuts_b = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), dtype=bool)
+    cuts_a[ends_a], cuts_b[ends_b] = True, True
+    ends = np.flatnonzero(cuts_a | cuts_b)
     # Between two neighbouring cuts of either side lies exactly one link.
-    link_a, link_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    last_a, last_b, last_link = (np.searchsorted(e, common) for e in (ends_a, ends_b, ends))
+    link_a, link_b = (np.cumsum(cuts[ends]) - cuts[ends] for cuts in (cuts_a, cuts_b))
+    last_a, last_b = np.flatnonzero(cuts_b[ends_a]), np.flatnonzero(cuts_a[ends_b])
+    last_link = np.flatnonzero(cuts_a[ends] & cuts_b[ends])
     links = np.diff(last_link, prepend=-1)
-    regular = (links == 1) & (pair.same[a[last_a]] == b[last_b]) if len(common) else np.zeros(0, bool)
+    regular = (links == 1) & (pair.same[a[last_a]] == b[last_b]) if len(a) else np.zeros(0, bool)
     of_text = np.repeat(np.arange(len(texts)), n_a)
     owner = of_text[last_a]
-    names = pair.names[a[last_a]] if len(common) else np.zeros(0, dtype=object)
-    starts_a, starts_b = (np.concatenate([[0], last + 1]).tolist() for last in (last_a, last_b))
-    list_a, list_b = a.tolist(), b.tolist()
-    for i in np.flatnonzero(~regular).tolist():
-        sides = list_a[starts_a[i] : starts_a[i + 1]], list_b[starts_b[i] : starts_b[i + 1]]
-        names[i] = "|".join(",".join(map(str, side)) for side in sides)
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    groups = [";".join(names[x:y].tolist()) for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+    # The written groups: tokens of both sides in turn, each with the mark that follows it.
+    closes_a, closes_b = cuts_b[ends_a], cuts_a[ends_b]
+    before_a, before_b = (np.concatenate([[0], last + 1]) for last in (last_a, last_b))
+    written = np.empty(len(a) + len(b), dtype=object)
+    written[np.arange(len(a)) + before_b[np.cumsum(closes_a) - closes_a]] = pair.digits[closes_a.astype(int), a]
+    written[np.arange(len(b)) + before_a[np.cumsum(closes_b) - closes_b + 1]] = pair.digits[2 * closes_b, b]
+    stops = np.cumsum(n_a + n_b).tolist()
+    groups = ["".join(written[x:y].tolist())[:-1] for x, y in zip([0, *stops], stops, strict=False)]
     odd = np.repeat(~regular, links)
     pairs = a[link_a[odd]] * _SIDE + b[link_b[odd]]
     n_links = np.bincount(of_text[link_a], minlength=len(texts)) if len(ends) else np.zeros(len(texts), np.int64)
