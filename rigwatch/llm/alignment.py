@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.llm.checkpoints import stored
-from rigwatch.llm.token_ids import CACHED_PIECES, PieceEncoder, byte_letters, text_slices
+from rigwatch.llm.token_ids import PieceEncoder, byte_letters, text_slices
 
 #: Every worker knows the counts of pairs that hold at least one in so many links.
 FREQUENT_ONE_IN = 100_000
 #: Characters of text that a task aligns at a time; each takes some 200 bytes.
-_CHARACTERS = 500_000
+_CHARACTERS = 200_000
+#: Words that a worker remembers for the second tokenizer; about 40 MB.
+CACHED_WORDS = 150_000
 #: Distinct pairs that a task counts before it passes them on.
 _TASK_PAIRS = 1_000_000
 #: A pair is one number: the first side's id times this, plus the second side's.
@@ -55,7 +57,7 @@ class SpacedPieces:
         """Ids of each text as little-endian numbers; none where they don't spell it out."""
         cut = {i: t.split(" ") for i, t in enumerate(texts) if self.by_word}
         cut = {i: words for i, words in cut.items() if all(words)}
-        if len(self.words) > CACHED_PIECES:
+        if len(self.words) > CACHED_WORDS:
             self.words, self.altered = {}, set()
         new = list({w for words in cut.values() for w in words if w not in self.words})
         for word, ids in zip(new, self.library.encode(new, num_threads=1), strict=True):
