@@ -108,9 +108,10 @@ def stage_path(dest: str, table: str) -> str:
     return os.path.join(dest, table)
 
 
-def write_kpi(kpi: DataFrame, path: str) -> None:
+def write_kpi(kpi: DataFrame, path: str, keep_other_dates: bool = False) -> None:
     """Store KPI rows partitioned by calendar date, each file sorted by
-    device and time so device lookups skip row groups.
+    device and time so device lookups skip row groups. Replaces the table, or
+    only the dates that ``kpi`` has rows of.
 
     The ``rebalance`` hint hashes rows by date and lets adaptive execution
     split a date's data over as many tasks as its size needs (and merge
@@ -121,7 +122,7 @@ def write_kpi(kpi: DataFrame, path: str) -> None:
         .hint("rebalance", DATE)
         .sortWithinPartitions(DATE, "device_id", "timestamp")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
         .partitionBy(DATE)
         .parquet(path)
     )
