@@ -4,8 +4,9 @@ Training reads valid telemetry: the sensor statistics of healthy readings,
 the sequence model on healthy readings' 48-step windows, the isolation
 forest on healthy readings' standardised sensors and the failure classifier
 on every valid reading's 28 features. Scoring covers every reading, invalid and
-repeated ones too. It lays each device's readings out once (:mod:`rigwatch.operators.sequence`) and derives both the
-sequence window and the classifier features in that single pass.
+repeated ones too. It lays each device's readings out once
+(:mod:`rigwatch.operators.sequence`) and derives both the sequence window and the
+classifier features in that single pass.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.config import SENSORS
@@ -27,10 +28,8 @@ from rigwatch.operators import health as H
 from rigwatch.operators.model_inputs import (
     SEQUENCE_LENGTH,
     STD_EPSILON,
-    classifier_feature_columns,
     label_expr,
     sensor_stats,
-    window_expr,
 )
 from rigwatch.operators.sequence import DEFAULT_LAYOUT, SequenceLayout, chunk_window, drop_layout, ordered_frames
 from rigwatch.session import ship_code_to_workers
@@ -40,6 +39,8 @@ log = logging.getLogger(__name__)
 
 Z_COLUMNS = [f"z_{s}" for s in SENSORS]
 MIN_HEALTHY_ROWS = 100
+#: Readings in the short means and deviations among the classifier's features.
+SHORT_FRAME = 5
 
 
 @dataclass
@@ -122,29 +123,57 @@ def model_inputs_frame(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """The readings with z-scores, the flat ``window`` and ``features``,
-    computed over one per-device layout. Training passes valid readings only."""
+    computed over one per-device layout.
+
+    History holds valid readings only: an invalid reading sees the valid ones before
+    it and itself, and no other reading sees it.
+    """
     # Models see missing and NaN readings as 0 (the fleet mean for z-scores).
     rows = _standardised(readings, stats)
     rows = rows.withColumns({z: _finite_or_zero(F.col(z)) for z in Z_COLUMNS}).select(
         "*",
         F.array(*[F.col(z) for z in Z_COLUMNS]).alias("_z"),
-        *[_finite_or_zero(F.col(s).cast("double")).alias(f"_f_{s}") for s in SENSORS],
+        F.array(*[_finite_or_zero(F.col(s).cast("double")) for s in SENSORS]).alias("_f"),
     )
-    laid = ordered_frames(rows, lookback=length - 1, layout=layout)
-    with_cols = laid.withColumns(classifier_feature_columns()).withColumn(
-        "window", window_expr("_z", length, chunk_window())
+    for name in ("_z", "_f"):
+        rows = rows.withColumn(f"{name}_valid", F.when(F.col("is_valid"), F.col(name)))
+    laid = ordered_frames(rows, lookback=length - 1, layout=layout, counted="is_valid")
+
+    def valid_before(name: str, k: int) -> Column:
+        return F.expr(f"lag({name}_valid, {k}) IGNORE NULLS").over(chunk_window())
+
+    steps = [valid_before("_z", k) for k in range(length - 1, 0, -1)]
+    laid = laid.withColumns(
+        {"_steps": F.array(*steps, F.col("_z"))} | {f"_f{k}": valid_before("_f", k) for k in range(1, SHORT_FRAME)}
     )
-    vector = F.array(
-        *[F.col(f"_f_{s}") for s in SENSORS],
-        *[F.col(f"_rate_{s}") for s in SENSORS],
-        *[F.col(f"_ma5_{s}") for s in SENSORS],
-        *[F.col(f"_std5_{s}") for s in SENSORS],
+    history = F.flatten(F.array_compact("_steps"))
+    missing = F.lit(len(SENSORS) * length) - F.size(history)
+    out = drop_layout(
+        laid.withColumns(
+            {"window": F.concat(history, F.array_repeat(F.lit(0.0), missing)), "features": _recent_features()}
+        )
     )
-    out = drop_layout(with_cols.withColumn("features", vector))
     helpers = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helpers)
 
 
+def _recent_features() -> Column:
+    """The 28 classifier features from ``_f`` and the valid readings before it, ``_f1`` to ``_f4``."""
+    earlier = [F.col(f"_f{k}") for k in range(1, SHORT_FRAME)]
+    n = sum((e.isNotNull().cast("int") for e in earlier), F.lit(1))
+    rates, means, deviations = [], [], []
+    for i in range(len(SENSORS)):
+        x = F.col("_f")[i]
+        # Differences from the reading itself, so that steady sensors deviate by exactly 0.
+        away = [F.coalesce(e[i] - x, F.lit(0.0)) for e in earlier]
+        total, squares = sum(away[1:], away[0]), sum((a * a for a in away[1:]), away[0] * away[0])
+        rates.append(-away[0])
+        means.append(x + total / n)
+        variance = F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))
+        deviations.append(F.when(n > 1, F.sqrt(variance)).otherwise(0.0))
+    return F.concat("_f", F.array(*rates), F.array(*means), F.array(*deviations))
+
+
 def train_models(
     validated: DataFrame,
     trees: int = 200,

@@ -292,10 +292,12 @@ def failure_signatures(
     elapsed time) above 0.3. hashboard: recent mean hashrate below 85% of the
     baseline mean while mean power stays within 5%. psu: recent voltage
     variance above 3x the baseline's. A null statistic, or a baseline with
-    fewer than 2 values, gives false.
+    fewer than 2 values, gives false. NaN counts as missing.
     """
     w = chunk_window()
-    laid = ordered_frames(features, lookback=65, layout=layout)
+    measured = ("chip_temperature_c", "asic_hashrate_th", "asic_power_w", "asic_voltage_mv")
+    numbers = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in measured}
+    laid = ordered_frames(features.withColumns(numbers), lookback=65, layout=layout)
     prev_t = F.lag("chip_temperature_c", 1).over(w)
     prev_ts = F.lag("timestamp", 1).over(w)
     minutes = (F.unix_micros("timestamp") - F.unix_micros(prev_ts)) / F.lit(60_000_000.0)

@@ -84,8 +84,10 @@ def with_sequence(
     time_col: str = "timestamp",
     tiebreak: tuple[str, ...] = (),
     layout: SequenceLayout = DEFAULT_LAYOUT,
+    counted: str | None = None,
 ) -> DataFrame:
-    """Add ``_seq``: the row's position in its key's (time, tiebreak) order.
+    """Add ``_seq``: the row's position in its key's (time, tiebreak) order, or the
+    number of rows before it for which the column ``counted`` is true.
 
     Also adds the helper key columns ``_key_value`` and ``_key_null`` that
     :func:`with_chunks` and :func:`chunk_window` partition on.
@@ -100,7 +102,8 @@ def with_sequence(
         ).alias(BUCKET),
     )
     parts = [KEY_VALUE, KEY_NULL, BUCKET]
-    counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    one = F.col(counted).cast("int") if counted else F.lit(1)
+    counts = keyed.groupBy(*parts).agg(F.sum(one).alias("_n"))
     before = Window.partitionBy(KEY_VALUE, KEY_NULL).orderBy(F.col(BUCKET).asc_nulls_first())
     starts = counts.select(
         *parts,
@@ -110,9 +113,8 @@ def with_sequence(
     )
     joined = keyed.join(starts, on=parts)
     in_bucket = Window.partitionBy(*parts).orderBy(*_sort_keys((time_col,) + tuple(tiebreak)))
-    return joined.withColumn(SEQ, F.col("_start") + F.row_number().over(in_bucket) - 1).drop(
-        "_start", BUCKET
-    )
+    position = F.sum(one).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - one
+    return joined.withColumn(SEQ, F.col("_start") + position).drop("_start", BUCKET)
 
 
 def with_chunks(df: DataFrame, lookback: int, layout: SequenceLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -163,8 +165,10 @@ def ordered_frames(
     time_col: str = "timestamp",
     tiebreak: tuple[str, ...] = TELEMETRY_TIEBREAK,
     layout: SequenceLayout = DEFAULT_LAYOUT,
+    counted: str | None = None,
 ) -> DataFrame:
-    """Lay rows out for per-device windows reaching ``lookback`` rows back.
+    """Lay rows out for per-device windows reaching ``lookback`` rows back; with
+    ``counted``, back to the ``lookback``-th row for which that column is true.
 
     Compute with :func:`chunk_window` (same ``time_col`` and ``tiebreak``),
     then call :func:`drop_layout`.
@@ -201,5 +205,5 @@ def ordered_frames(
         F.lit(False).alias(HALO),
     )
     large = sized.filter(F.col("_device_rows") > F.lit(int(layout.chunk_rows))).select(*df.columns)
-    split = with_chunks(with_sequence(large, key, time_col, tiebreak, layout), lookback, layout)
+    split = with_chunks(with_sequence(large, key, time_col, tiebreak, layout, counted), lookback, layout)
     return whole.unionByName(split.select(*whole.columns))

@@ -2,7 +2,7 @@
 
 Models are trained on the folder's valid telemetry. Within one Spark
 application a trained bundle is kept per data folder, so scoring jobs run
-after training reuse it instead of fitting again.
+after training reuse it instead of fitting again, until the folder's files change.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.ml.failure_classifier import predict_failure as predict_classes
+from rigwatch.ml.failure_risk import FailureRisk, fit_failure_risk
 from rigwatch.ml.health_models import (
     Z_COLUMNS,
     HealthModels,
@@ -24,25 +25,34 @@ from rigwatch.ml.health_models import (
 from rigwatch.ml.isolation_forest import score_isolation_forest as score_forest
 from rigwatch.ml.sequence_model import score_sequences as score_windows
 from rigwatch.operators import control, diagnostics
-from rigwatch.operators.model_inputs import label_expr
+from rigwatch.operators.model_inputs import classifier_features, label_expr
 from rigwatch.plans.batch import validated_telemetry
 from rigwatch.plans.jobs import scratch_dir
 from rigwatch.session import work_dir
-from rigwatch.sources.tables import table_path
+from rigwatch.sources.tables import read_failure_events, table_path
 
-_TRAINED: dict[tuple[str, str], HealthModels] = {}
+_TRAINED: dict[tuple[str, str], tuple[str, HealthModels]] = {}
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_telemetry(spark, table_path(data_dir, "fleet_telemetry"))
 
 
-def trained_models(spark: SparkSession, data_dir: str) -> HealthModels:
-    """The bundle trained on ``data_dir`` in this application (trained once)."""
+def _files_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of the files at ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.count(F.lit(1)), F.sum(found)).first())
+
+
+def trained_models(spark: SparkSession, data_dir: str, fit_anew: bool = False) -> HealthModels:
+    """The bundle trained on ``data_dir`` in this application: once per state of its
+    telemetry files, or now if ``fit_anew``."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _TRAINED:
-        _TRAINED[key] = train_bundle(_validated(spark, data_dir))
-    return _TRAINED[key]
+    digest = _files_digest(spark, table_path(data_dir, "fleet_telemetry"))
+    if fit_anew or key not in _TRAINED or _TRAINED[key][0] != digest:
+        _TRAINED[key] = (digest, train_bundle(_validated(spark, data_dir)))
+    return _TRAINED[key][1]
 
 
 def _inputs(spark: SparkSession, data_dir: str, models: HealthModels) -> DataFrame:
@@ -51,7 +61,7 @@ def _inputs(spark: SparkSession, data_dir: str, models: HealthModels) -> DataFra
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the three models; one row per saved part."""
-    models = trained_models(spark, data_dir)
+    models = trained_models(spark, data_dir, fit_anew=True)
     path = scratch_dir(spark, "models")
     models.save(spark, path)
     rows = [
@@ -230,6 +240,29 @@ def score_saved_models(spark: SparkSession, data_dir: str, path: str | None = No
     )
 
 
+def predict_upcoming_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's risk of a logged failure within a day of its newest valid reading.
+
+    The model learns from all valid readings which ones came before a logged failure.
+    It is stored as ``model`` in a folder of its own, beside the features.
+    """
+    folder = scratch_dir(spark, "failure-risk")
+    labelled = diagnostics.label_pre_failure(_validated(spark, data_dir), read_failure_events(spark, data_dir))
+    features = classifier_features(labelled, keep=("pre_failure_logged",))
+    features = features.withColumn("label", F.col("pre_failure_logged").cast("int")).drop("pre_failure_logged")
+    features.write.parquet(os.path.join(folder, "features"))
+    rows = spark.read.parquet(os.path.join(folder, "features"))
+    model = fit_failure_risk(rows)
+    newest = rows.where("device_id IS NOT NULL").groupBy("device_id").agg(
+        F.max("timestamp").alias("timestamp"), F.max_by("features", "timestamp").alias("features")
+    )
+    if model is None:
+        return newest.select("device_id", "timestamp", F.lit(None).cast("double").alias("failure_risk"))
+    model.save(spark, os.path.join(folder, "model"))
+    stored = FailureRisk.load(spark, os.path.join(folder, "model"))
+    return newest.select("device_id", "timestamp", stored.risk(F.col("features")).alias("failure_risk"))
+
+
 def quarantine_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings for the control rules: where both detectors flag one, the device's
     last good sensor values take its place.
