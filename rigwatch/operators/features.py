@@ -6,7 +6,8 @@ deltas are differences to the previous row, not divided by elapsed time.
 Fleet features compare a reading with every reading of the same minute.
 
 Plan shape: the device frames run over :mod:`rigwatch.operators.sequence`'s
-layout (no device in one task). Fleet statistics are a partial-plus-final
+layout (no device in one task), in one pass over ordered Arrow batches at constant
+work per row (:mod:`rigwatch.operators.rolling`). Fleet statistics are a partial-plus-final
 aggregate by minute, a table as small as the number of minutes, joined back
 by broadcast after its size is checked; the fact table is not shuffled by
 minute at all.
@@ -14,19 +15,27 @@ minute at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rigwatch.config import DEFAULTS, FleetSettings
 from rigwatch.operators.joins import join_small
+from rigwatch.operators.rolling import frame_figures
 from rigwatch.operators.sequence import (
+    CHUNK_KEYS,
     DEFAULT_LAYOUT,
     SequenceLayout,
-    chunk_window,
     drop_layout,
+    in_chunk_order,
     ordered_frames,
 )
-from rigwatch.schema import FEATURE_COLUMNS
+from rigwatch.schema import DEVICE_FEATURE_COLUMNS, FEATURE_COLUMNS
+from rigwatch.session import ship_code_to_workers
 
 MINUTE = "minute"
 
@@ -52,36 +61,64 @@ def raw_efficiency_expr() -> Column:
     return F.when(h > 0, F.col("asic_power_w") / h)
 
 
-def device_feature_columns(settings: FleetSettings = DEFAULTS) -> dict[str, Column]:
-    w = chunk_window()
-    w5 = w.rowsBetween(-4, Window.currentRow)
-    w60 = w.rowsBetween(-59, Window.currentRow)
-    t, p, h, v = (
-        F.col("chip_temperature_c"),
-        F.col("asic_power_w"),
-        F.col("asic_hashrate_th"),
-        F.col("asic_voltage_mv"),
-    )
-    return {
-        "temp_mean_5m": F.avg(t).over(w5),
-        "power_mean_5m": F.avg(p).over(w5),
-        "hashrate_mean_5m": F.avg(h).over(w5),
-        "temp_std_5m": F.stddev_samp(t).over(w5),
-        "power_std_5m": F.stddev_samp(p).over(w5),
-        "hashrate_std_5m": F.stddev_samp(h).over(w5),
-        "temp_mean_1h": F.avg(t).over(w60),
-        "power_mean_1h": F.avg(p).over(w60),
-        "hashrate_mean_1h": F.avg(h).over(w60),
-        "temp_std_1h": F.stddev_samp(t).over(w60),
-        "power_std_1h": F.stddev_samp(p).over(w60),
-        "voltage_std_1h": F.stddev_samp(v).over(w60),
-        "dtemp_dt": t - F.lag(t, 1).over(w),
-        "dpower_dt": p - F.lag(p, 1).over(w),
-        "dhashrate_dt": h - F.lag(h, 1).over(w),
-        "actual_efficiency_jth": raw_efficiency_expr(),
-        "errors_1h": F.sum(F.col("error_count").cast("bigint")).over(w60),
-        "fan_utilization": F.col("fan_speed_rpm") / F.lit(settings.fan_full_rpm),
-    }
+#: Rows of the short and the long frame, by the ending of their columns' names.
+FRAMES = {"5m": 5, "1h": 60}
+_MEASURED = {
+    "temp": "chip_temperature_c",
+    "power": "asic_power_w",
+    "hashrate": "asic_hashrate_th",
+    "voltage": "asic_voltage_mv",
+}
+_CHANGES = {"dtemp_dt": "temp", "dpower_dt": "power", "dhashrate_dt": "hashrate"}
+_ROLLING = [
+    *(f"{name}_{figure}_5m" for figure in ("mean", "std") for name in ("temp", "power", "hashrate")),
+    *(f"{name}_mean_1h" for name in ("temp", "power", "hashrate")),
+    *(f"{name}_std_1h" for name in ("temp", "power", "voltage")),
+    *_CHANGES,
+]
+
+
+def _rolling_columns(rows: pa.Table) -> list[pa.Array]:
+    """The columns ``_ROLLING`` and ``errors_1h`` for rows in order, each (device, chunk) in a row."""
+    n = rows.num_rows
+    new = np.ones(n, dtype=bool)
+    codes = [rows[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in CHUNK_KEYS]
+    new[1:] = np.any([np.diff(c) != 0 for c in codes], axis=0)
+    first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+
+    def numbers(column: str) -> tuple[np.ndarray, np.ndarray]:
+        values = rows[column].combine_chunks()
+        return values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.float64), values.is_valid().to_numpy(False)
+
+    x, known = (np.stack(a, axis=1) for a in zip(*map(numbers, _MEASURED.values()), strict=True))
+    names, found = list(_MEASURED), {}
+    for ending, width in FRAMES.items():
+        count, mean, deviation = frame_figures(x, known, first, width)
+        for i, name in enumerate(names):
+            found[f"{name}_mean_{ending}"] = mean[:, i], count[:, i] > 0
+            found[f"{name}_std_{ending}"] = deviation[:, i], count[:, i] > 1
+    for change, name in _CHANGES.items():
+        i = names.index(name)
+        before, both = np.roll(x[:, i], 1), known[:, i] & np.roll(known[:, i], 1) & ~new
+        found[change] = x[:, i] - before, both
+    errors, counted = numbers("error_count")
+    # Whole numbers can be taken back from a running sum without loss.
+    since = np.maximum(first, np.arange(n) - FRAMES["1h"] + 1)
+    sums = [np.concatenate([[0], np.cumsum(a.astype(np.int64))]) for a in (errors, counted)]
+    total, some = (s[1:] - s[since] for s in sums)
+    return [*(pa.array(v, mask=~ok) for v, ok in map(found.get, _ROLLING)), pa.array(total, mask=some == 0)]
+
+
+def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the rolling columns to rows that come in order; frames reach into earlier batches."""
+    needed = [*CHUNK_KEYS, *_MEASURED.values(), "error_count"]
+    earlier = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).select(needed)
+        rows = rows if earlier is None else pa.concat_tables([earlier, rows])
+        added = [c.slice(rows.num_rows - batch.num_rows) for c in _rolling_columns(rows)]
+        earlier = rows.slice(max(rows.num_rows - FRAMES["1h"] + 1, 0))
+        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_ROLLING, "errors_1h"])
 
 
 def device_features(
@@ -91,8 +128,17 @@ def device_features(
 ) -> DataFrame:
     """Add the 18 per-device columns (rolling means and sample standard
     deviations, deltas, raw efficiency, hourly errors, fan utilization)."""
-    laid = ordered_frames(df, lookback=59, layout=layout)
-    return drop_layout(laid.withColumns(device_feature_columns(settings)))
+    ship_code_to_workers()
+    laid = in_chunk_order(ordered_frames(df, lookback=FRAMES["1h"] - 1, layout=layout))
+    added = [T.StructField(name, T.DoubleType()) for name in _ROLLING]
+    schema = T.StructType([*laid.schema.fields, *added, T.StructField("errors_1h", T.LongType())])
+    rows = drop_layout(laid.mapInArrow(_roll, schema)).withColumns(
+        {
+            "actual_efficiency_jth": raw_efficiency_expr(),
+            "fan_utilization": F.col("fan_speed_rpm") / F.lit(settings.fan_full_rpm),
+        }
+    )
+    return rows.select(*df.columns, *DEVICE_FEATURE_COLUMNS)
 
 
 def minute_stats(df: DataFrame) -> DataFrame:

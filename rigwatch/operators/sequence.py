@@ -35,6 +35,7 @@ HALO = "_halo"
 KEY_VALUE = "_key_value"
 KEY_NULL = "_key_null"
 BUCKET = "_bucket"
+CHUNK_KEYS = (KEY_VALUE, KEY_NULL, CHUNK)
 # Bucket of rows without a time; sorts before every real bucket.
 NO_TIME_BUCKET = -(2**62)
 
@@ -136,19 +137,20 @@ def with_chunks(df: DataFrame, lookback: int, layout: SequenceLayout = DEFAULT_L
     ).drop("_copy")
 
 
-def chunk_window(
-    time_col: str = "timestamp", tiebreak: tuple[str, ...] = None
-) -> WindowSpec:
-    """Window over a device's rows in order, one task per (device, chunk).
+def chunk_order(time_col: str = "timestamp", tiebreak: tuple[str, ...] = TELEMETRY_TIEBREAK) -> list[Column]:
+    """Rows are ordered by time, then the tie-break columns, then ``_seq``
+    (set only for split devices, where it follows the same order)."""
+    return _sort_keys((time_col, *tiebreak, SEQ))
 
-    Rows are ordered by time, then the tie-break columns, then ``_seq``
-    (set only for split devices, where it follows the same order).
-    """
-    if tiebreak is None:
-        tiebreak = TELEMETRY_TIEBREAK
-    return Window.partitionBy(KEY_VALUE, KEY_NULL, CHUNK).orderBy(
-        *_sort_keys((time_col,) + tuple(tiebreak)), F.col(SEQ).asc_nulls_first()
-    )
+
+def chunk_window(time_col: str = "timestamp", tiebreak: tuple[str, ...] = TELEMETRY_TIEBREAK) -> WindowSpec:
+    """Window over a device's rows in order, one task per (device, chunk)."""
+    return Window.partitionBy(*CHUNK_KEYS).orderBy(*chunk_order(time_col, tiebreak))
+
+
+def in_chunk_order(laid: DataFrame) -> DataFrame:
+    """Each (device, chunk) in one partition, its rows in a row and in order."""
+    return laid.repartition(*CHUNK_KEYS).sortWithinPartitions(*CHUNK_KEYS, *chunk_order())
 
 
 def drop_layout(df: DataFrame) -> DataFrame:
