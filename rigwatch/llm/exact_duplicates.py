@@ -74,8 +74,9 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each group of equal texts."""
     kept = find_exact_duplicates(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"))
+    kept = kept.select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
     digest = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256)
-    rows = docs.withColumn("_text_sha", digest)
-    same = rows[id_col].eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_sha"]).drop("_text_sha")
+    # The caller's columns stay in one, so that no name can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), digest.alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "sha"]).select("row.*")

@@ -48,6 +48,11 @@ FREEDOM = {
     "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "reserved": 0.0,
 }
 UNKNOWN = 0.3
+#: Identifiers without a digit or hyphen that FREEDOM doesn't list.
+PLAIN_IDENTIFIERS = {
+    "beerware", "curl", "ftl", "hpnd", "icu", "json", "libpng", "ncsa", "openssl", "postgresql",
+    "python", "ruby", "sleepycat", "vim", "w3c", "wtfpl", "zlib",
+}
 #: Score of a document without any notice.
 SILENT = 0.5
 
@@ -68,12 +73,18 @@ def freedom(licence: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN
 
 
+def is_identifier(word: str) -> bool:
+    """Whether a word after AND, OR or WITH goes on with the expression, and isn't
+    ordinary text."""
+    return word in FREEDOM or word in PLAIN_IDENTIFIERS or re.fullmatch(r"[a-z.]*[0-9+-].*", word) is not None
+
+
 def evaluate(expression: bytes) -> tuple[list[str], float] | None:
     """Licences named in an expression, lower-case, and its freedom: the freest of
     OR, the strictest of AND; an exception after WITH frees a licence halfway.
 
-    Reading stops where the expression ends and other text begins. None if there
-    is no complete expression.
+    Reading stops where the expression ends and other text begins, such as at an
+    AND that no licence follows. None if there is no complete expression.
     """
     values: list[float] = []
     waiting: list[str] = []
@@ -85,8 +96,8 @@ def evaluate(expression: bytes) -> tuple[list[str], float] | None:
         values.append(max(a, b) if kind == "or" else min(a, b) if kind == "and" else (a + 1) / 2)
 
     operand_next = True
-    for match in _EXPRESSION.finditer(expression):
-        word = match[0].decode().lower()
+    words = [match[0].decode().lower() for match in _EXPRESSION.finditer(expression)]
+    for i, word in enumerate(words):
         if word == "(" and operand_next:
             waiting.append(word)
         elif word == ")" and not operand_next and "(" in waiting:
@@ -94,6 +105,9 @@ def evaluate(expression: bytes) -> tuple[list[str], float] | None:
                 apply()
             waiting.pop()
         elif word in _BINDING and not operand_next:
+            following = words[i + 1] if i + 1 < len(words) else ""
+            if following != "(" and not is_identifier(following):
+                break
             while waiting and _BINDING.get(waiting[-1], 0) >= _BINDING[word]:
                 apply()
             waiting.append(word)

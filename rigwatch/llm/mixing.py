@@ -180,15 +180,32 @@ def mix(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The documents as the mix takes them: rows without a copy go, rows with two
     stand twice. Columns are those of ``docs``.
 
-    Rows that share an id are told apart by nothing, so they all get the copies
-    of one of them.
+    Rows are told apart by id, source and text. Those equal in all three share the
+    copies that the mix gives to them, each as many as the next or one more.
     """
-    copies = mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id"))
-    copies = copies.agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, docs[id_col].eqNullSafe(F.col("_id")))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return joined.select(*[docs[c] for c in docs.columns], times).drop("_copy")
+    known = [x for c in (id_col, source_col) for x in (F.coalesce(F.col(c).cast("string"), F.lit("")), F.col(c).isNull())]
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate([*known, digest])])
+    # The caller's columns stay in one, so that no name can clash.
+    rows = docs.select(
+        F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source")
+    )
+    shares = mix(rows, id_col="key", **options).groupBy(F.col("key").alias("of"))
+    shares = checkpointed(
+        shares.agg(F.min("copies").alias("copies"), F.sum("copies").alias("all"), F.count(F.lit(1)).alias("rows"))
+    )
+    joined = rows.select("row", "key").join(shares.where("all > 0"), F.col("key") == F.col("of"))
+    even = F.col("all") == F.col("copies") * F.col("rows")
+    taken = joined.where(even).select("row", "copies")
+    if shares.where(~even).take(1):
+        placed = numbered(joined.where(~even).withColumn("hash", F.xxhash64("row")), ["key"], ["hash"], "place")
+        more = (F.col("place") < F.col("all") % F.col("rows")).cast("long")
+        taken = taken.union(placed.select("row", F.floor(F.col("all") / F.col("rows")) + more))
+    taken = taken.where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

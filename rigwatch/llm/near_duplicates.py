@@ -248,8 +248,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     digest = F.unhex(F.substring(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256), 1, 32))
     key = F.struct(F.col(id_col).alias("id"), digest.alias("text"))
-    rows = docs.withColumn("_key", F.when(F.col(id_col).isNotNull(), key))
-    kept = find_near_duplicates(rows, id_col="_key", text_col=text_col, **options)
-    kept = kept.where("kept").select(F.col("_key").alias("_kept")).distinct()
-    stay = rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
-    return stay.unionByName(docs.where(F.col(id_col).isNull()))
+    # The caller's columns stay in one, so that no name can clash.
+    rows = docs.where(F.col(id_col).isNotNull())
+    rows = rows.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    without_id = docs.where(F.col(id_col).isNull())
+    kept = find_near_duplicates(rows, id_col="key", text_col="text", **options)
+    kept = kept.where("kept").select(F.col("key").alias("kept_key")).distinct()
+    stay = rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"])
+    return stay.select("row.*").union(without_id)

@@ -124,18 +124,21 @@ def rule_order(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     chosen = F.pmod(F.xxhash64(id_col), F.lit(one_in)) == 0
     sample = with_words(docs.where(chosen).select(text_col), text_col).select("_text", "_words").cache()
     sample.count()
+    began = time.perf_counter()
+    sample.agg(F.count_if(F.col("_text").isNull())).first()
+    idle = time.perf_counter() - began  # what any job takes
     worth = {}
     for name, rule in rules(F.col("_text"), F.col("_words")).items():
         began = time.perf_counter()
         rejected = sample.agg(F.count_if(rule)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+        worth[name] = rejected / max(time.perf_counter() - began - idle, 0.001)
     sample.unpersist()
     return sorted(worth, key=worth.get, reverse=True)
 
 
-def verdict(order: list[str]) -> Column:
+def verdict(order: list[str], text: Column, words: Column) -> Column:
     """True if no rule rejects; a rule runs only on what the earlier ones keep."""
-    failed = rules(F.col("_text"), F.col("_words"))
+    failed = rules(text, words)
     kept = F.when(failed[order[0]], F.lit(False))
     for name in order[1:]:
         kept = kept.when(failed[name], F.lit(False))
@@ -159,7 +162,7 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines_of(text), repeats_in).cast("long").alias("n_dup_lines"),
         repeated_words(words).cast("long").alias("n_repeat_words"),
-        verdict(other).alias("_kept"),
+        verdict(other, text, words).alias("_kept"),
     )
     n = F.col("n_words")
     failed = (n < LEAST_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * n)
@@ -171,4 +174,6 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule."""
     order = rule_order(docs, id_col, text_col)
-    return with_words(docs, text_col).where(verdict(order)).select(*docs.columns)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Each text is cut into words once, however many rules read them.
+    return docs.where(let(words_of(text), lambda words: verdict(order, text, words)))

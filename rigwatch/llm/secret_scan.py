@@ -122,6 +122,25 @@ def is_random(candidate: Column) -> Column:
     return ~candidate.rlike(ALLOWED) & let(F.split(candidate, ""), judge)
 
 
+def remainders(span: Column, known: Column) -> Column:
+    """What is left of a string outside the ``known`` spans, which come in order:
+    the pieces that are long enough for a window."""
+
+    def cut(inside: Column) -> Column:
+        ends = F.transform(inside, lambda b: b["end"])
+        # Known spans may overlap each other, so a gap starts behind all before it.
+        starts = F.transform(ends, lambda e, i: F.array_max(F.slice(ends, F.lit(1), i + 1)))
+        gaps = F.arrays_zip(
+            F.concat(F.array(span["start"]), starts).alias("start"),
+            F.concat(F.transform(inside, lambda b: b["start"]), F.array(span["end"])).alias("end"),
+        )
+        long = F.filter(gaps, lambda g: g["end"] - g["start"] >= WINDOW)
+        return F.transform(long, lambda g: F.struct(g["start"].alias("start"), span["rank"], span["kind"], g["end"].alias("end")))
+
+    inside = F.filter(known, lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+    return F.when(F.size(inside) == 0, F.array(span)).otherwise(let(inside, cut))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Credentials in every whole text.
 
@@ -141,13 +160,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = rows.withColumn("base", F.sort_array(F.concat(*found)))
     rows = rows.withColumn("_strings", strings.otherwise(none))
 
-    def new(span: Column) -> Column:
-        known = F.exists(
-            F.col("base"), lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"])
-        )
-        return ~known & is_random(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+    rows = rows.withColumn("_strings", F.flatten(F.transform("_strings", lambda s: remainders(s, F.col("base")))))
+
+    def random(span: Column) -> Column:
+        return is_random(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
 
-    return rows.withColumn("random", F.filter("_strings", new)).select(id_col, "base", "random")
+    return rows.withColumn("random", F.filter("_strings", random)).select(id_col, "base", "random")
 
 
 def span_list(found: Column) -> Column:
