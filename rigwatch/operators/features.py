@@ -29,6 +29,7 @@ from rigwatch.operators.rolling import frame_figures
 from rigwatch.operators.sequence import (
     CHUNK_KEYS,
     DEFAULT_LAYOUT,
+    SEQ,
     SequenceLayout,
     drop_layout,
     in_chunk_order,
@@ -78,13 +79,17 @@ _ROLLING = [
 ]
 
 
-def _rolling_columns(rows: pa.Table) -> list[pa.Array]:
-    """The columns ``_ROLLING`` and ``errors_1h`` for rows in order, each (device, chunk) in a row."""
+def _rolling_columns(rows: pa.Table, place: int | None) -> tuple[list[pa.Array], np.ndarray]:
+    """The columns ``_ROLLING`` and ``errors_1h`` for rows in order, each (device, chunk)
+    in a row; and the rows' places in their devices' order. ``place`` is that of the
+    first row, if it isn't where a (device, chunk) starts."""
     n = rows.num_rows
     new = np.ones(n, dtype=bool)
     codes = [rows[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in CHUNK_KEYS]
     new[1:] = np.any([np.diff(c) != 0 for c in codes], axis=0)
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    starts = rows[SEQ].combine_chunks().fill_null(0).to_numpy()[first]
+    position = np.arange(n) - first + (starts if place is None else np.where(first == 0, place, starts))
 
     def numbers(column: str) -> tuple[np.ndarray, np.ndarray]:
         values = rows[column].combine_chunks()
@@ -93,7 +98,7 @@ def _rolling_columns(rows: pa.Table) -> list[pa.Array]:
     x, known = (np.stack(a, axis=1) for a in zip(*map(numbers, _MEASURED.values()), strict=True))
     names, found = list(_MEASURED), {}
     for ending, width in FRAMES.items():
-        count, mean, deviation = frame_figures(x, known, first, width)
+        count, mean, deviation = frame_figures(x, known, first, position, width)
         for i, name in enumerate(names):
             found[f"{name}_mean_{ending}"] = mean[:, i], count[:, i] > 0
             found[f"{name}_std_{ending}"] = deviation[:, i], count[:, i] > 1
@@ -106,18 +111,23 @@ def _rolling_columns(rows: pa.Table) -> list[pa.Array]:
     since = np.maximum(first, np.arange(n) - FRAMES["1h"] + 1)
     sums = [np.concatenate([[0], np.cumsum(a.astype(np.int64))]) for a in (errors, counted)]
     total, some = (s[1:] - s[since] for s in sums)
-    return [*(pa.array(v, mask=~ok) for v, ok in map(found.get, _ROLLING)), pa.array(total, mask=some == 0)]
+    columns = [pa.array(v, mask=~ok) for v, ok in map(found.get, _ROLLING)]
+    return [*columns, pa.array(total, mask=some == 0)], position
 
 
 def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the rolling columns to rows that come in order; frames reach into earlier batches."""
-    needed = [*CHUNK_KEYS, *_MEASURED.values(), "error_count"]
-    earlier = None
+    needed = [*CHUNK_KEYS, SEQ, *_MEASURED.values(), "error_count"]
+    earlier = place = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         rows = pa.Table.from_batches([batch]).select(needed)
         rows = rows if earlier is None else pa.concat_tables([earlier, rows])
-        added = [c.slice(rows.num_rows - batch.num_rows) for c in _rolling_columns(rows)]
-        earlier = rows.slice(max(rows.num_rows - FRAMES["1h"] + 1, 0))
+        columns, position = _rolling_columns(rows, place)
+        added = [c.slice(rows.num_rows - batch.num_rows) for c in columns]
+        kept = max(rows.num_rows - FRAMES["1h"] + 1, 0)
+        earlier, place = rows.slice(kept), int(position[kept])
         yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_ROLLING, "errors_1h"])
 
 
