@@ -290,6 +290,19 @@ def device_series(kpi: DataFrame, device_id: str) -> DataFrame:
     )
 
 
+#: The maintenance action of a device that needs none.
+NO_ACTION = "Normal operation"
+
+
+def maintenance_action(temperature: Column, errors: Column, settings: FleetSettings = DEFAULTS) -> Column:
+    """What a device's mean temperature and mean errors call for."""
+    return (
+        F.when(temperature > settings.temp_warning, F.lit("Review cooling"))
+        .when(errors > 30, F.lit("Check hardware"))
+        .otherwise(F.lit(NO_ACTION))
+    )
+
+
 def maintenance_actions(
     kpi: DataFrame, limit: int = 20, settings: FleetSettings = DEFAULTS
 ) -> DataFrame:
@@ -299,11 +312,7 @@ def maintenance_actions(
     groups = kpi.groupBy("device_id", "model").agg(
         F.avg("chip_temperature_c").alias("temp"), F.avg("error_count").alias("_errors")
     )
-    action = (
-        F.when(F.col("temp") > settings.temp_warning, F.lit("Review cooling"))
-        .when(F.col("_errors") > 30, F.lit("Check hardware"))
-        .otherwise(F.lit("Normal operation"))
-    )
+    action = maintenance_action(F.col("temp"), F.col("_errors"), settings)
     return (
         groups.select("device_id", "model", action.alias("action"), "temp")
         .orderBy(
