@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.operators import control, diagnostics, model_inputs, profit, reports, validation
-from rigwatch.plans import batch
+from rigwatch.plans import batch, report_figures
 from rigwatch.session import use_utc, work_dir
 from rigwatch.sources import tables
 
@@ -205,6 +205,31 @@ def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_records(reports.latest_device_status(_report_rows(spark, data_dir)), key="device_id")
 
 
+#: What the stored report figures tell a reader; the other columns serve to merge them.
+FIGURES_SHOWN = (
+    "date",
+    "device_id",
+    "model",
+    "operating_mode",
+    "readings",
+    "avg_te",
+    "min_te",
+    "max_te",
+    "avg_ete",
+    "avg_hashrate",
+    "avg_temp",
+    "avg_power",
+    "total_errors",
+)
+
+
+def refresh_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the figures behind the fleet reports per day and device, and read them back."""
+    dest = scratch_dir(spark, "figures")
+    report_figures.refresh_figures(spark, _telemetry_path(data_dir), dest)
+    return report_figures.read_figures(spark, dest).select(*FIGURES_SHOWN)
+
+
 def daily_gross_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.daily_gross_profit(_validated(spark, data_dir))
 
@@ -373,3 +398,16 @@ def stream_commands(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, os.path.join(data_dir, "device_states.{parquet}"), sink, os.path.join(run, "checkpoint")
     ).awaitTermination()
     return spark.read.parquet(sink)
+
+
+def stream_maintenance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the maintenance stream over the folder's telemetry files until caught up,
+    then read its alerts."""
+    from rigwatch.streaming.maintenance_stream import read_alerts, start_maintenance_stream
+
+    run = scratch_dir(spark, "maintenance-stream")
+    sink = os.path.join(run, "sink")
+    start_maintenance_stream(
+        spark, os.path.join(data_dir, "fleet_telemetry.{parquet}"), sink, os.path.join(run, "checkpoint")
+    ).awaitTermination()
+    return read_alerts(spark, sink)
