@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.operators import control, diagnostics, model_inputs, profit, reports, validation
-from rigwatch.plans import batch, report_figures
+from rigwatch.operators import control, diagnostics, mode_plan, model_inputs, profit, reports, validation
+from rigwatch.plans import batch, cleaning, report_figures
 from rigwatch.session import use_utc, work_dir
 from rigwatch.sources import tables
 
@@ -56,6 +56,12 @@ def ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.store_telemetry(spark, _telemetry_path(data_dir), scratch_dir(spark, "telemetry"))
 
 
+def clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store repaired telemetry and the readings set aside; returns the former."""
+    hardware = tables.read_hardware_models(spark, data_dir)
+    return cleaning.store_clean_telemetry(spark, _telemetry_path(data_dir), hardware, scratch_dir(spark, "clean"))
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_report(_validated(spark, data_dir))
 
@@ -234,6 +240,10 @@ def daily_gross_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.daily_gross_profit(_validated(spark, data_dir))
 
 
+def plan_operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mode_plan.plan_modes(_validated(spark, data_dir), tables.read_hardware_models(spark, data_dir))
+
+
 def hardware_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.hardware_specs(tables.read_hardware_models(spark, data_dir))
 
