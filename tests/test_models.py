@@ -17,7 +17,7 @@ from rigwatch.ml.failure_classifier import (
     predict_failure,
     tree_tables,
 )
-from rigwatch.ml.health_models import HealthModels, evaluate_health, train_models
+from rigwatch.ml.health_models import HealthModels, evaluate_health, model_inputs_frame, train_models
 from rigwatch.ml.isolation_forest import draw_samples
 from rigwatch.ml.sequence_model import SequenceModel, fit_sequence_model, score_sequences
 from rigwatch.ml.treeshap import explain, margin
@@ -126,3 +126,26 @@ def test_classifier_edge_cases(spark):
     assert fit_failure_classifier(one.limit(0)) is None
     untrained = predict_failure(one, None).first()
     assert (untrained["class_id"], untrained["class_name"], untrained["confidence"]) == (0, "normal", 0.0)
+
+
+def test_windows_are_never_sorted_or_stored(spark, monkeypatch):
+    rows = spark.createDataFrame(readings(spark, 400))
+    inputs = model_inputs_frame(rows, None)
+    plan = inputs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [" not in plan and plan.index("MapInArrow") < plan.index("Sort ")
+    kept = []
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self.columns) or self)
+    assert fit_sequence_model(inputs.select("window"), latent=4).components.shape == (336, 4)
+    assert not kept
+
+
+def test_history_reaches_into_earlier_batches(spark):
+    rows = spark.createDataFrame(readings(spark, 400)).withColumn("is_valid", F.col("error_count") != 4)
+    columns = ["device_id", "timestamp", "window", "features"]
+    whole = model_inputs_frame(rows, None).select(columns).orderBy("device_id", "timestamp").collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        parts = model_inputs_frame(rows, None).select(columns).orderBy("device_id", "timestamp").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole) == 400 and parts == whole
