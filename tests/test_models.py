@@ -20,7 +20,7 @@ from rigwatch.ml.failure_classifier import (
 from rigwatch.ml.health_models import HealthModels, evaluate_health, model_inputs_frame, train_models
 from rigwatch.ml.isolation_forest import draw_samples
 from rigwatch.ml.sequence_model import SequenceModel, fit_sequence_model, score_sequences
-from rigwatch.ml.treeshap import explain, margin
+from rigwatch.ml.treeshap import TreeTable, contribution_tables, explain, margin, tree_shap
 
 def readings(spark, n: int):
     """Made-up healthy minutes of a small fleet: steady sensors, a few of them NaN."""
@@ -149,3 +149,33 @@ def test_history_reaches_into_earlier_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(whole) == 400 and parts == whole
+
+
+def _random_tree(rng, depth: int) -> TreeTable:
+    rows: list = []
+
+    def grow(left: int, cover: int) -> int:
+        i = len(rows)
+        rows.append((i, rng.normal(), -1, -1, cover, -1, 0.0))
+        if left and cover > 1:
+            part = int(rng.integers(1, cover))
+            children = grow(left - 1, part), grow(left - 1, cover - part)
+            rows[i] = (i, 0.0, *children, cover, int(rng.integers(5)), rng.normal())
+        return i
+
+    grow(depth, 10_000)
+    names = ["id", "prediction", "leftChild", "rightChild", "rawCount", "featureIndex", "threshold"]
+    return TreeTable(pd.DataFrame(rows, columns=names), 0.1)
+
+
+def test_looked_up_attributions_equal_walked_ones():
+    rng = np.random.default_rng(5)
+    trees = [_random_tree(rng, depth) for depth in (0, 1, 3, 6, 6, 12)]
+    assert max(len(nodes) for t in trees[:5] for nodes, _ in contribution_tables(t)) <= 10
+    x = rng.normal(size=(200, 5))
+    walked = np.zeros_like(x)
+    for tree in trees:
+        tree_shap(tree, x, walked)
+    phi, base = explain(trees, x)
+    assert np.allclose(phi, walked, atol=1e-12)
+    assert np.allclose(phi.sum(axis=1) + base, margin(trees, x), atol=1e-12)
