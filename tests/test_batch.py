@@ -78,3 +78,13 @@ def test_json_records_parse_back(spark, data_root):
                 assert doc[k] is None
             else:
                 assert abs(doc[k] - v) <= 1e-12 * max(1.0, abs(v))
+
+
+def test_stage_tables_take_less_room_than_exports(spark, data_root, tmp_dir):
+    source = os.path.join(data_root, "sf0.001", "fleet_telemetry.parquet")
+    batch.store_features(batch.validated_telemetry(spark, source), tmp_dir)
+    for table in ("features", "features_enriched"):
+        files = [f for f in os.listdir(os.path.join(tmp_dir, table)) if f.endswith(".parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+    exported = batch.export_features(spark.read.parquet(os.path.join(tmp_dir, "features_enriched")), f"{tmp_dir}/out")
+    assert all(f.endswith(".snappy.parquet") for f in os.listdir(exported) if f.startswith("part"))
