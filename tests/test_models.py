@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from rigwatch.config import SENSORS
@@ -21,6 +24,7 @@ from rigwatch.ml.health_models import HealthModels, evaluate_health, model_input
 from rigwatch.ml.isolation_forest import draw_samples
 from rigwatch.ml.sequence_model import SequenceModel, fit_sequence_model, score_sequences
 from rigwatch.ml.treeshap import TreeTable, contribution_tables, explain, margin, tree_shap
+from rigwatch.session import ship_code_to_workers
 
 def readings(spark, n: int):
     """Made-up healthy minutes of a small fleet: steady sensors, a few of them NaN."""
@@ -179,3 +183,13 @@ def test_looked_up_attributions_equal_walked_ones():
     phi, base = explain(trees, x)
     assert np.allclose(phi, walked, atol=1e-12)
     assert np.allclose(phi.sum(axis=1) + base, margin(trees, x), atol=1e-12)
+
+
+def test_attributions_run_where_the_package_is_not_installed():
+    ship_code_to_workers()
+    code = "import pickle, sys; print(pickle.load(sys.stdin.buffer)[0](*pickle.loads(b'' + %r)))"
+    tree = _random_tree(np.random.default_rng(1), 3).to_arrays()
+    sent = cloudpickle.dumps((lambda arrays, x: explain([TreeTable.from_arrays(arrays)], x)[0].shape,))
+    code %= cloudpickle.dumps((tree, np.zeros((4, 5))))
+    found = subprocess.run([sys.executable, "-I", "-c", code], input=sent, capture_output=True, cwd="/")
+    assert found.stdout.strip() == b"(4, 5)", found.stderr
