@@ -21,7 +21,7 @@ from rigwatch.ml.failure_classifier import (
     tree_tables,
 )
 from rigwatch.ml.health_models import HealthModels, evaluate_health, model_inputs_frame, train_models
-from rigwatch.ml.isolation_forest import draw_samples
+from rigwatch.ml.isolation_forest import draw_samples, score_isolation_forest
 from rigwatch.ml.sequence_model import SequenceModel, fit_sequence_model, score_sequences
 from rigwatch.ml.treeshap import TreeTable, contribution_tables, explain, margin, tree_shap
 from rigwatch.session import ship_code_to_workers
@@ -143,6 +143,19 @@ def test_windows_are_never_sorted_or_stored(spark, monkeypatch):
     assert not kept
 
 
+def test_detectors_measure_readings_where_windows_are_made(spark):
+    rows = spark.createDataFrame(readings(spark, 400))
+    models = train_models(rows, trees=10, rounds=1)
+    scored = evaluate_health(rows, models)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan and "window#" not in plan
+    apart = score_sequences(model_inputs_frame(rows, models.stats), models.sequence)
+    apart = score_isolation_forest(apart.drop("is_anomaly"), models.forest)
+    found, want = (df.orderBy("device_id", "timestamp").toPandas() for df in (scored, apart))
+    assert np.allclose(found.anomaly_score, want.anomaly_score)
+    assert (found.if_anomaly == want.is_anomaly).all() and np.allclose(found.if_score, want.score)
+
+
 def test_history_reaches_into_earlier_batches(spark):
     rows = spark.createDataFrame(readings(spark, 400)).withColumn("is_valid", F.col("error_count") != 4)
     columns = ["device_id", "timestamp", "window", "features"]
