@@ -31,6 +31,15 @@ def test_run_pipeline_is_repeatable_and_reads_back(spark, data_root, tmp_dir):
     assert spark.read.parquet(os.path.join(dest, "features_enriched")).columns[-1] == "hashrate_zscore"
 
 
+def test_wide_rows_are_shuffled_by_date_only_for_many_dates(spark):
+    days = spark.range(batch.FEW_DATES + 1).selectExpr("'d' AS device_id", "timestamp_seconds(id * 86400) AS timestamp")
+    assert batch.has_few_dates(days.limit(batch.FEW_DATES)) and not batch.has_few_dates(days)
+    for gathered in (True, False):
+        rows = batch.by_date(days, gathered)
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert ("RebalancePartitions" in plan) != gathered and rows.count() == batch.FEW_DATES + 1
+
+
 def test_missing_source_raises_and_keeps_tables(spark, data_root, tmp_dir):
     source = os.path.join(data_root, "sf0.001", "fleet_telemetry.parquet")
     dest = os.path.join(tmp_dir, "lake")
