@@ -206,3 +206,19 @@ def test_attributions_run_where_the_package_is_not_installed():
     code %= cloudpickle.dumps((tree, np.zeros((4, 5))))
     found = subprocess.run([sys.executable, "-I", "-c", code], input=sent, capture_output=True, cwd="/")
     assert found.stdout.strip() == b"(4, 5)", found.stderr
+
+
+def test_boosting_gives_few_rows_to_one_task_per_class(spark, monkeypatch):
+    seen = []
+
+    class Boosting:
+        def __init__(self, **settings) -> None:
+            pass
+
+        def fit(self, data) -> None:
+            seen.append((data.rdd.getNumPartitions(), data.count(), data.where("_y = 1").count()))
+
+    monkeypatch.setattr("rigwatch.ml.failure_classifier.GBTClassifier", Boosting)
+    rows = spark.range(12_000).selectExpr("array_repeat(double(id), 28) AS features", "int(id % 3) AS label")
+    assert fit_failure_classifier(rows).classes == [0, 1, 2]
+    assert seen == [(1, 12_000, 4_000)] * 3
