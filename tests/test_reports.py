@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
 
 from rigwatch.operators import reports
+from rigwatch.operators.quantiles import quantile
 from rigwatch.operators.sampling import hash_sample
 from rigwatch.plans import batch
 
@@ -72,3 +74,11 @@ def test_stages_are_stored(spark, telemetry, tmp_dir):
         assert spark.read.parquet(f"{tmp_dir}/validation_report").first()["total_records"] == 5
         assert batch.store_features(telemetry, tmp_dir).count() == 5
         assert spark.read.parquet(f"{tmp_dir}/features").count() == 5
+
+
+def test_quantile_is_the_row_of_that_rank(spark):
+    skewed = [0.0] * 3000 + [i**1.5 for i in range(7001)]
+    rows = spark.createDataFrame([(x,) for x in skewed] + [(None,)], "x double").repartition(9)
+    for share in (0.0005, 0.05, 0.3, 0.5, 0.95, 1.0):
+        assert quantile(rows, "x", share) == sorted(skewed)[math.ceil(share * len(skewed)) - 1]
+    assert quantile(rows.where("x IS NULL"), "x", 0.5) is None
