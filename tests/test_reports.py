@@ -6,6 +6,7 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigwatch.operators import reports
 from rigwatch.operators.quantiles import quantile
@@ -76,6 +77,24 @@ def test_stages_are_stored(spark, telemetry, tmp_dir):
         assert spark.read.parquet(f"{tmp_dir}/features").count() == 5
 
 
+def test_sample_makes_costly_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def costly(parts):
+        for part in parts:
+            made.add(len(part))
+            yield part.assign(x=part.id * part.id)[["x"]]
+
+    rows = spark.range(5000).mapInPandas(costly, "x long")
+    want = sorted(r.x for r in hash_sample(rows, 700, 3).collect())
+    made.value = 0
+    assert sorted(r.x for r in hash_sample(rows, 700, 3, total=5000).collect()) == want
+    assert made.value == 5000
+    # Equal rows share a hash, and none may be among the first ones.
+    alike = spark.range(900).select(F.lit(7).alias("x"))
+    assert hash_sample(alike, 100, 3, total=900).count() == 100
+
+
 def test_quantile_is_the_row_of_that_rank(spark):
     skewed = [0.0] * 3000 + [i**1.5 for i in range(7001)]
     rows = spark.createDataFrame([(x,) for x in skewed] + [(None,)], "x double").repartition(9)
