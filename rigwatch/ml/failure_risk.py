@@ -95,11 +95,12 @@ def fit_failure_risk(rows: DataFrame) -> FailureRisk | None:
     figures = [f(_number(features, i)) for f in (F.avg, F.stddev_pop) for i in range(first[0])]
     figures = [x or 0.0 for x in rows.agg(*figures).first()]
     means, spreads = figures[: first[0]], figures[first[0] :]
+    # On disk only: each fit keeps its own copy in memory and reads that once per iteration.
     data = rows.select(
         array_to_vector(F.array(*_inputs(features, means, spreads))).alias("x"),
         F.col("label").cast("double").alias("label"),
         F.pmod(F.xxhash64("device_id"), F.lit(2)).alias("half"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.DISK_ONLY)
     model = _fit(data, "x")
     slope, offset = 1.0, model.intercept
     halves = [data.where(F.col("half") == i) for i in (0, 1)]

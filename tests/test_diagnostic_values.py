@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rigwatch.config import SENSORS
+from rigwatch.ml import failure_risk
 from rigwatch.ml.failure_risk import FailureRisk, fit_failure_risk
 from rigwatch.ml.health_models import HealthModels, model_inputs_frame
 from rigwatch.operators import diagnostics, model_inputs
@@ -193,3 +194,17 @@ def test_upcoming_failures(spark, fleet):
     assert labels == [("a", 1)] * 3
     risks = [tuple(r) for r in model_jobs.predict_upcoming_failure(spark, folder).collect()]
     assert risks == [("a", T0 + dt.timedelta(minutes=2), 1.0)]
+
+
+def test_fits_of_failure_risk_need_no_second_copy_in_memory(spark, monkeypatch):
+    levels, fit = [], failure_risk._fit
+
+    def noted(rows, *args, **options):
+        levels.append(rows.storageLevel)
+        return fit(rows, *args, **options)
+
+    monkeypatch.setattr(failure_risk, "_fit", noted)
+    rows = [(f"d{i % 4}", [float(i)], i // 4 % 2) for i in range(40)]
+    rows = spark.createDataFrame(rows, "device_id string, features array<double>, label int")
+    assert failure_risk.fit_failure_risk(rows) is not None
+    assert levels[0].useDisk and not levels[0].useMemory
